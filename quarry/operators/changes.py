@@ -29,9 +29,9 @@ def next_ids(rows: DataFrame, existing: DataFrame, order_cols: list[str], id_col
     """
     top = existing.agg(F.max(id_col)).first()[0] or 0
     numbered = row_number_in_group(rows, [], [F.col(c).asc_nulls_last() for c in order_cols],
-                                   name="__pos")
-    return numbered.withColumn(id_col, (F.lit(int(top)) + F.col("__pos")).cast("long")) \
-        .drop("__pos")
+                                   name="__seq")
+    return numbered.withColumn(id_col, (F.lit(int(top)) + F.col("__seq")).cast("long")) \
+        .drop("__seq")
 
 
 def unique_source(source: DataFrame, keys: list[str], what: str = "source") -> DataFrame:

@@ -220,3 +220,33 @@ def block_at_time(blocks: DataFrame, time_col: str = "ts") -> DataFrame:
                             .alias("block"), F.last("last_time", ignorenulls=True).over(upto)
                             .alias("block_time"))
     return carried.withColumn("midnight", F.to_timestamp("day"))
+
+
+METADATA_PREFIX = "data:application/json;base64,"
+
+
+def decode_token_metadata(meta: DataFrame, uri_col: str = "uri") -> DataFrame:
+    """Decode base64 JSON metadata and the text nodes of its embedded SVG.
+
+    ``ok`` is true when the uri is a base64 JSON data URI whose payload is a
+    JSON object. ``texts`` lists the SVG ``<text>`` contents in document order;
+    null when the image is missing or is not an SVG data URI.
+    """
+    uri = F.col(uri_col)
+    body = F.substring(uri, len(METADATA_PREFIX) + 1, 1 << 30)
+    raw = F.try_to_binary(body, F.lit("base64"))
+    text = F.when(F.try_validate_utf8(raw.cast("string")).isNotNull(), raw.cast("string"))
+    doc = F.try_parse_json(text)
+    is_object = F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False))
+    ok = F.coalesce(uri.startswith(METADATA_PREFIX), F.lit(False)) & raw.isNotNull() & is_object
+    image = F.try_variant_get(doc, "$.image", "string")
+    svg_bytes = F.try_to_binary(F.substring_index(image, ",", -1), F.lit("base64"))
+    svg = svg_bytes.cast("string")
+    is_svg = F.coalesce(image.startswith("data:image/svg+xml"), F.lit(False)) & svg.isNotNull() \
+        & F.coalesce(svg.contains("<svg"), F.lit(False))
+    texts = F.when(is_svg, F.xpath(svg, F.lit("//*[local-name()='text']/text()")))
+    return meta.select(
+        "*", ok.alias("ok"),
+        F.when(ok, F.try_variant_get(doc, "$.name", "string")).alias("meta_name"),
+        F.when(ok, F.try_variant_get(doc, "$.description", "string")).alias("meta_description"),
+        F.when(ok, texts).alias("texts"))

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from quarry.session import materialize
 
-_PID = "__pid"
-_POS = "__pos"
+_PID = "__rn_pid"
+_POS = "__rn_pos"
 
 
 def _null_safe_on(left: str, right: str, cols: list[str]) -> Column:
