@@ -298,3 +298,89 @@ FROM raw_logs) WHERE has_all OR has_any
 
 
 TOPIC_ARRAY_FILTER_SQL = _topic_sets_sql()
+
+
+def insert_ignore_transfers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The next ledger: stored rows plus decoded logs whose key is new.
+
+    Writes the next ledger table and returns it read back.
+    """
+    stored = read_table(spark, base_dir, "transfers")
+    decoded = lg.decode_transfers(read_table(spark, base_dir, "raw_logs"), TRACKED,
+                                  TRANSFER_TOPIC, keep_ingested=True)
+    nxt = ch.insert_ignore(stored, decoded, ["transactionHash", "logIndex"],
+                           ["ingested_at", "blockNumber", "contract"])
+    path = output_dir(spark, "ledger_next")
+    nxt.write.parquet(path)
+    return spark.read.parquet(path).select(
+        "id", "contract", "transactionHash", "logIndex",
+        F.col("blockNumber").cast("long").alias("blockNumber"), "from", "to", "token_id")
+
+
+INSERT_IGNORE_TRANSFERS_SQL = _DECODED_CTE + """
+SELECT id, contract, transactionHash, logIndex, blockNumber::BIGINT AS blockNumber, "from", "to", token_id
+FROM transfers
+UNION ALL
+SELECT (SELECT max(id) FROM transfers) + row_number() OVER (ORDER BY transactionHash, logIndex),
+       contract, transactionHash, logIndex, blockNumber, "from", "to", token_id
+FROM dec WHERE NOT EXISTS (SELECT 1 FROM transfers t WHERE t.transactionHash = dec.transactionHash
+                                                   AND t.logIndex = dec.logIndex)
+"""
+
+
+def saved_positions(transfers: DataFrame) -> DataFrame:
+    """The scan position of each tracked contract: its highest stored block."""
+    return (transfers.groupBy(F.lower("contract").alias("contract"))
+            .agg(F.max("blockNumber").cast("long").alias("position")))
+
+
+def sync_ledger(stored: DataFrame, logs: DataFrame, positions: DataFrame | None = None
+                ) -> tuple[DataFrame, DataFrame]:
+    """One sync step: decoded transfers above each contract's saved position,
+    appended once each. Returns (next ledger, next positions).
+
+    The position table is one row per tracked contract, so the join with it is
+    a broadcast of a few rows.
+    """
+    positions = positions if positions is not None else saved_positions(stored)
+    decoded = lg.decode_transfers(logs, TRACKED, TRANSFER_TOPIC, keep_ingested=True)
+    fresh = decoded.join(F.broadcast(positions), "contract", "inner") \
+        .where(F.col("blockNumber") > F.col("position")).drop("position")
+    fresh = fresh.select(*[F.col(c).cast(stored.schema[c].dataType) if c in stored.columns
+                           else F.col(c) for c in fresh.columns])
+    nxt = ch.insert_ignore(stored, fresh, ["transactionHash", "logIndex"],
+                           ["ingested_at", "blockNumber", "contract"])
+    read_upto = fresh.groupBy("contract").agg(F.max("blockNumber").cast("long").alias("__hi"))
+    next_positions = positions.join(read_upto, "contract", "left").select(
+        "contract", F.greatest("position", F.coalesce("__hi", "position")).alias("position"))
+    return nxt, next_positions
+
+
+def ledger_sync_job(spark: SparkSession, base_dir: str, state_dir: str | None = None
+                    ) -> DataFrame:
+    """Append landed transfers after each tracked contract's saved block.
+
+    Writes the next ledger and the next positions under ``state_dir`` (a new
+    folder per run when not given) and returns the ledger read back. A second
+    run over its own output adds nothing.
+    """
+    state_dir = state_dir or output_dir(spark, "ledger_sync")
+    stored = read_table(spark, base_dir, "transfers")
+    nxt, positions = sync_ledger(stored, read_table(spark, base_dir, "raw_logs"))
+    nxt.write.parquet(f"{state_dir}/transfers")
+    positions.write.parquet(f"{state_dir}/positions")
+    return spark.read.parquet(f"{state_dir}/transfers").select(*TRANSFER_COLUMNS)
+
+
+LEDGER_SYNC_JOB_SQL = _DECODED_CTE + """,
+pos AS (SELECT lower(contract) AS contract, max(blockNumber) AS position FROM transfers GROUP BY 1),
+fresh AS (SELECT dec.* FROM dec JOIN pos USING (contract) WHERE dec.blockNumber > pos.position
+            AND NOT EXISTS (SELECT 1 FROM transfers t WHERE t.transactionHash = dec.transactionHash
+                                                        AND t.logIndex = dec.logIndex))
+SELECT id, contract, transactionHash, logIndex, event, transactionIndex, blockNumber, "from", "to", token_id
+FROM transfers
+UNION ALL
+SELECT (SELECT max(id) FROM transfers) + row_number() OVER (ORDER BY transactionHash, logIndex),
+       contract, transactionHash, logIndex, event, transactionIndex, blockNumber::INTEGER, "from", "to", token_id
+FROM fresh
+"""
