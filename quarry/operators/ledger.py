@@ -77,17 +77,19 @@ def normalize_logs(logs: DataFrame) -> DataFrame:
 
 
 def decode_transfers(logs: DataFrame, contracts: list[str], transfer_topic: str,
-                     keep_ingested: bool = False) -> DataFrame:
+                     keep_ingested: bool = False, dedupe: bool = True) -> DataFrame:
     """Transfer logs of the given contracts as typed ledger rows.
 
     Four topics: the event, from, to and the token id. One row per log key,
-    the earliest landed copy.
+    the earliest landed copy (``dedupe=False`` keeps every copy, for
+    consumers to whom repeats do not matter).
     """
     t = F.col("topics")
     picked = logs.where(F.lower("address").isin([c.lower() for c in contracts])
                         & (F.size(t) == 4)
                         & (F.lower(topic(t, 0)) == transfer_topic.lower()))
-    picked = dedupe_logs(picked)
+    if dedupe:
+        picked = dedupe_logs(picked)
     out = picked.select(
         F.lower("address").alias("contract"), "transactionHash", "logIndex",
         "transactionIndex", "blockNumber", F.lit("Transfer").alias("event"),
