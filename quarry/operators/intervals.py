@@ -44,14 +44,13 @@ def union_intervals(df: DataFrame, group: str, lo: str = "lo", hi: str = "hi",
     Returns (group, lo, hi) of the maximal merged intervals. Null bounds are
     ignored.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     gtype = df.schema[group].dataType
     base = (df.where(F.col(lo).isNotNull() & F.col(hi).isNotNull())
             .select(F.col(group).alias("g"), F.col(lo).cast("long").alias("lo"),
                     F.col(hi).cast("long").alias("hi"))
             .distinct())
-    ranged = base.repartitionByRange(n, "g", "lo").sortWithinPartitions("g", "lo", "hi")
+    ranged = (base.repartitionByRange(partitions, "g", "lo") if partitions
+              else base.repartitionByRange("g", "lo")).sortWithinPartitions("g", "lo", "hi")
     local_schema = T.StructType([T.StructField(_PID, T.IntegerType()),
                                  T.StructField("g", gtype),
                                  T.StructField("lo", T.LongType()),

@@ -35,10 +35,11 @@ def row_number_in_group(df: DataFrame, group_cols: list[str], order: list[Column
     ``order`` must make the order total (end it with a unique key) for the
     numbering to be deterministic. Null group keys form their own group.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c).asc_nulls_first() for c in group_cols] + list(order)
-    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    # Without an explicit count AQE may coalesce small range partitions; they
+    # stay contiguous, so partition ids still follow the sort order.
+    ranged = (df.repartitionByRange(partitions, *keys) if partitions
+              else df.repartitionByRange(*keys)).sortWithinPartitions(*keys)
     # Position inside the partition follows the sort order of the stage.
     tagged = (ranged
               .withColumn(_PID, F.spark_partition_id())

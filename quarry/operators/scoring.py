@@ -197,6 +197,31 @@ def rank_score(df: DataFrame, group_cols: list[str], value_col: str, tiebreak: l
     return ranked.drop("__value", "__ra", "__rd", "__total")
 
 
+def rank_scores(df: DataFrame, group_cols: list[str], value_cols: list[str],
+                tiebreak: list[str], labels: list[int] | None = None,
+                names: list[str] | None = None) -> DataFrame:
+    """:func:`rank_score` for several value columns in one ranking pass.
+
+    The values are unpivoted to (column, value) rows and ranked with the
+    column as an extra group key, so one range partitioning serves every
+    column; the scores are pivoted back and joined to the rows by
+    ``tiebreak`` (which must identify a row).
+    """
+    labels = labels or DEFAULT_LABELS
+    names = names or [f"score_{c}" for c in value_cols]
+    melted = df.select(*tiebreak, *[g for g in group_cols if g not in tiebreak], F.inline(
+        F.array(*[F.struct(F.lit(c).alias("__metric"),
+                           nan_to_null(c).cast("double").alias("__value")) for c in value_cols])))
+    ranked = rank_in_group(melted, ["__metric", *group_cols], "__value", tiebreak,
+                           "__ra", "__rd", "__total")
+    scored = ranked.where(F.col("__ra").isNotNull()).select(
+        *tiebreak, "__metric", label_for_rank(F.col("__ra"), F.col("__total"), labels)
+        .alias("__score"))
+    wide = scored.groupBy(*tiebreak).pivot("__metric", value_cols).agg(F.first("__score"))
+    wide = wide.select(*tiebreak, *[F.col(c).alias(n) for c, n in zip(value_cols, names)])
+    return df.join(wide, tiebreak, "left")
+
+
 def pooled_rank_quantiles(group_sizes: list[int], bins: int = 10) -> list[float]:
     """Quantile edges of the pooled ranks 1..n_g of every group.
 

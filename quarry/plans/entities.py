@@ -9,7 +9,7 @@ from quarry.functions.text import id_suffixes, split_ids, split_tokens, year_fro
 from quarry.operators import profile as prof
 from quarry.operators import scoring as sc
 from quarry.operators.ordering import row_number_in_group
-from quarry.session import output_dir
+from quarry.session import materialize, output_dir
 from quarry.sources.entities import ENTITY_COLUMNS, METRICS
 from quarry.sources.tables import read_table
 
@@ -328,9 +328,10 @@ def score_entities(ent: DataFrame, retired: DataFrame, metrics: list[str],
     """
     kept = sc.drop_retired(ent, retired)
     related = sc.relation_aggregate(kept, metrics, ROW_KEY, group_cols=["T1"], carry=["ID1"])
-    scored = related
-    for m in metrics:
-        scored = sc.rank_score(scored, ["T1"], f"rel_{m}", ROW_KEY, labels, name=f"score_{m}")
+    # The related averages feed every ranking; cut the lineage once here.
+    related = materialize(related)
+    scored = sc.rank_scores(related, ["T1"], [f"rel_{m}" for m in metrics], ROW_KEY, labels,
+                            [f"score_{m}" for m in metrics])
     return scored.select("ID1", "T1", *ROW_KEY, *[f"rel_{m}" for m in metrics],
                          *[F.col(f"score_{m}").cast("int") for m in metrics])
 

@@ -76,11 +76,17 @@ def output_dir(spark: SparkSession, job: str) -> str:
     return f"{root.rstrip('/')}/quarry-output/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the shared folder.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Cut lineage: write the rows once as Parquet under the shared checkpoint
+    folder and read them back.
 
     Used where a plan is read twice and must give the same rows both times
-    (range partitioning samples its bounds, so a re-run could differ).
+    (range partitioning samples its bounds, so a re-run could differ). One job
+    computes the rows; an executor lost later re-reads files instead of
+    recomputing the lineage. (An eager ``checkpoint()`` would compute the plan
+    twice: once to count it, once to save it.)
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = output_dir(spark, f"materialized-{name}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
