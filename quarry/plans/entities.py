@@ -382,3 +382,65 @@ SELECT ID1, T1, src_file, src_line, rel_F11, rel_D22A, rel_M11,
     / count(rel_M11) OVER (PARTITION BY T1) * 10) AS INTEGER) END AS score_M11
 FROM a
 """
+
+
+def entity_csv_export(spark: SparkSession, base_dir: str, out_dir: str | None = None
+                      ) -> DataFrame:
+    """Write the surviving entity rows as CSV, one file per source file.
+
+    Header line, the 55 schema columns in order, rows by line, floats with six
+    decimals, null as an empty field. Returns each written file's source name
+    and row count, read back from the files.
+    """
+    from quarry.sources.csv import write_csv
+    out_dir = out_dir or output_dir(spark, "entity_csv")
+    ent = entities(spark, base_dir)
+    kept = sc.drop_retired(ent, read_table(spark, base_dir, "retired"))
+    write_csv(kept.select(*ENTITY_COLUMNS, "src_file", "src_line"), out_dir,
+              partition_col="src_file", order_cols=["src_line"])
+    back = spark.read.option("header", True).csv(out_dir)
+    return back.groupBy("src_file").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+ENTITY_CSV_EXPORT_SQL = """
+WITH cut AS (SELECT src_file, max(T1) AS cutoff FROM entities GROUP BY src_file),
+r AS (SELECT ID1, CASE WHEN y IS NULL OR y < 1900 THEN 1900 ELSE y END AS ry
+      FROM (SELECT ID1, TRY_CAST(split_part(trim(date, ' '), '-', 1) AS INTEGER) AS y FROM retired))
+SELECT e.src_file, count(*) AS n_rows FROM entities e JOIN cut USING (src_file)
+WHERE NOT EXISTS (SELECT 1 FROM r WHERE r.ID1 = e.ID1 AND r.ry < cut.cutoff)
+GROUP BY e.src_file
+"""
+
+
+def convert_entity_csv(spark: SparkSession, paths: list[str] | str, out_dir: str,
+                       rows_per_file: int = 500000) -> tuple[DataFrame, DataFrame]:
+    """Entity CSV files to two row-aligned Parquet datasets sharing ``row_idx``.
+
+    ``row_idx`` is dense and 0-based over all lines ordered by (file, line).
+    The first dataset holds every column but ID2, the second ID1 and ID2.
+    Fails when a line does not have the schema's field count.
+    """
+    from quarry.sources.csv import read_entity_csv, write_parquet
+    rows, problems = read_entity_csv(spark, paths)
+    bad = problems.limit(5).collect()
+    if bad:
+        raise ValueError(f"lines without {len(ENTITY_COLUMNS)} fields: {bad}")
+    indexed = with_row_index(rows, ["src_file", "line"])
+    main, side = f"{out_dir}/entities", f"{out_dir}/relations"
+    indexed = materialize(indexed, "entity_rows")
+    write_parquet(indexed.drop("ID2"), main, rows_per_file)
+    write_parquet(indexed.select("row_idx", "ID1", "ID2"), side, rows_per_file)
+    return spark.read.parquet(main), spark.read.parquet(side)
+
+
+def load_entity_rows(spark: SparkSession, paths: list[str] | str) -> DataFrame:
+    """Typed entity rows from CSV files with their file name and line number.
+
+    Fails when a line does not have the schema's field count.
+    """
+    from quarry.sources.csv import read_entity_csv
+    rows, problems = read_entity_csv(spark, paths)
+    bad = problems.limit(5).collect()
+    if bad:
+        raise ValueError(f"lines without {len(ENTITY_COLUMNS)} fields: {bad}")
+    return rows
