@@ -68,7 +68,7 @@ def saved_progress(spark: SparkSession, state_dir: str) -> DataFrame:
     return base.groupBy("contract").agg(F.max("position").alias("position"))
 
 
-_LAST = ["from", "to", "blockNumber", "logIndex"]
+_LAST = ["transactionHash", "from", "to", "blockNumber", "logIndex"]
 
 
 def start_owner_stream(logs: DataFrame, state_dir: str, contracts: list[str],
@@ -101,7 +101,8 @@ def owner_state(spark: SparkSession, stored: DataFrame, state_dir: str,
     rows from replayed batches change nothing.
     """
     base = stored.select(F.lower("contract").alias("contract"), "token_id",
-                         F.struct(F.lower("from").alias("from"), F.lower("to").alias("to"),
+                         F.struct("transactionHash", F.lower("from").alias("from"),
+                                  F.lower("to").alias("to"),
                                   F.col("blockNumber").cast("long").alias("blockNumber"),
                                   "logIndex").alias("last"))
     if path_exists(spark, f"{state_dir}/updates"):
@@ -109,7 +110,8 @@ def owner_state(spark: SparkSession, stored: DataFrame, state_dir: str,
         base = base.unionByName(updates)
     last = base.groupBy("contract", "token_id").agg(
         F.max_by("last", F.struct(F.col("last.blockNumber"), F.col("last.logIndex"))).alias("l"))
-    flat = last.select("contract", "token_id", F.col("l.from").alias("from"),
+    flat = last.select("contract", "token_id", F.col("l.transactionHash").alias("transactionHash"),
+                       F.col("l.from").alias("from"),
                        F.col("l.to").alias("to"), F.col("l.blockNumber").alias("blockNumber"),
                        F.col("l.logIndex").alias("logIndex"))
     return lg.current_owner(flat, custodians).select(
