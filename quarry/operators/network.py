@@ -262,9 +262,14 @@ def shadowed_rules(parsed: DataFrame, position_col: str = "position", rule_col:
                       if r[0] is not None})  # at most the longest host length
     if lengths:
         host = F.col("host")
-        subs = F.flatten(F.array(*[
-            F.transform(F.sequence(F.lit(1), F.greatest(F.length(host) - L + 1, F.lit(0))),
-                        lambda i, L=L: F.substring(host, i, L)) for L in lengths]))
+
+        def windows(size: int):
+            starts = F.when(F.length(host) >= size,
+                            F.sequence(F.lit(1), F.length(host) - size + 1)) \
+                .otherwise(F.array().cast("array<int>"))
+            return F.transform(starts, lambda i: F.substring(host, i, F.lit(size)))
+
+        subs = F.flatten(F.array(*[windows(L) for L in lengths]))
         kprobe = base.select("*", F.explode(F.array_distinct(subs)).alias("__ch"))
         by_kw = kprobe.join(keywords, "__ch").where(F.col("__crule") != F.col(rule_col)) \
             .select(position_col, rule_col, "__cpos", "__crule")

@@ -384,3 +384,14 @@ SELECT (SELECT max(id) FROM transfers) + row_number() OVER (ORDER BY transaction
        contract, transactionHash, logIndex, event, transactionIndex, blockNumber::INTEGER, "from", "to", token_id
 FROM fresh
 """
+
+
+def block_at_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each day, the last block at or before its midnight.
+
+    The landed logs carry no block timestamp; a block's time is taken as the
+    earliest landing time of its logs.
+    """
+    logs = read_table(spark, base_dir, "raw_logs", ["blockNumber", "ingested_at"])
+    blocks = logs.groupBy("blockNumber").agg(F.min("ingested_at").alias("ts"))
+    return lg.block_at_time(blocks, "ts").select("day", "block", "block_time")
