@@ -66,10 +66,14 @@ def upsert(target: DataFrame, source: DataFrame, keys: list[str], set_cols: list
     return kept.unionByName(fresh)
 
 
-def insert_ignore(target: DataFrame, source: DataFrame, keys: list[str], order_cols: list[str],
-                  id_col: str | None = "id") -> DataFrame:
-    """Insert only source rows whose key is new; the first per key by
-    ``order_cols`` wins. Rows with a null key never conflict."""
+def rows_to_insert(target: DataFrame, source: DataFrame, keys: list[str],
+                   order_cols: list[str], id_col: str | None = "id") -> DataFrame:
+    """The source rows an insert-ignore adds, shaped like ``target``.
+
+    The first source row per key by ``order_cols`` is a candidate; it is added
+    when no target row has its key. Rows with a null key never conflict. New
+    rows get fresh ids above the target's.
+    """
     rest = [c for c in source.columns if c not in keys]
     has_key = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
     firsts = (source.where(has_key).groupBy(*keys)
@@ -77,13 +81,20 @@ def insert_ignore(target: DataFrame, source: DataFrame, keys: list[str], order_c
               .select(*keys, "__r.*"))
     src = firsts.unionByName(source.where(~has_key))
     fresh = src.alias("s").join(target.alias("t"), _on("s", "t", keys), "left_anti")
+    cols = [c for c in target.columns if c != id_col]
+    fresh = fresh.select(*[F.col(c).cast(target.schema[c].dataType) if c in fresh.columns
+                           else F.lit(None).cast(target.schema[c].dataType).alias(c)
+                           for c in cols])
     if id_col:
-        cols = [c for c in target.columns if c != id_col]
-        fresh = fresh.select(*[F.col(c).cast(target.schema[c].dataType) if c in fresh.columns
-                               else F.lit(None).cast(target.schema[c].dataType).alias(c)
-                               for c in cols])
         fresh = next_ids(fresh, target, keys, id_col)
-    return target.unionByName(fresh.select(*target.columns))
+    return fresh.select(*target.columns)
+
+
+def insert_ignore(target: DataFrame, source: DataFrame, keys: list[str], order_cols: list[str],
+                  id_col: str | None = "id") -> DataFrame:
+    """Insert only source rows whose key is new; the first per key by
+    ``order_cols`` wins. Rows with a null key never conflict."""
+    return target.unionByName(rows_to_insert(target, source, keys, order_cols, id_col))
 
 
 def update_where(df: DataFrame, predicate: Column, values: dict[str, Column],

@@ -42,8 +42,7 @@ def start_ledger_ingest(logs: DataFrame, stored: DataFrame, state_dir: str,
             .where(F.col("blockNumber") > F.col("position")).drop("position")
         fresh = fresh.select(*[F.col(c).cast(current.schema[c].dataType) if c in current.columns
                                else F.col(c) for c in fresh.columns])
-        grown = ch.insert_ignore(current, fresh, key, ["ingested_at", "blockNumber", "contract"])
-        added = grown.join(current.select(*key), key, "left_anti")
+        added = ch.rows_to_insert(current, fresh, key, ["ingested_at", "blockNumber", "contract"])
         added.write.mode("append").parquet(f"{ledger_dir}/batch={batch_id}")
         read_upto = decoded.groupBy("contract").agg(F.max("blockNumber").alias("position"))
         read_upto.write.mode("append").parquet(f"{state_dir}/progress/batch={batch_id}")
