@@ -70,22 +70,37 @@ def saved_progress(spark: SparkSession, state_dir: str) -> DataFrame:
 _LAST = ["transactionHash", "from", "to", "blockNumber", "logIndex"]
 
 
-def start_owner_stream(logs: DataFrame, state_dir: str, contracts: list[str],
-                       transfer_topic: str, trigger: dict | None = None) -> StreamingQuery:
-    """Keep the latest transfer per token as logs arrive (streaming ``max_by``).
-
-    The aggregate's state sits in the checkpoint and survives restarts; each
-    micro-batch appends the tokens it changed. An older event never replaces a
-    newer one because the state keeps the greatest (blockNumber, logIndex).
+def start_owner_stream(logs: DataFrame, stored: DataFrame, state_dir: str,
+                       contracts: list[str], transfer_topic: str,
+                       trigger: dict | None = None) -> StreamingQuery:
+    """Keep the latest transfer per token as logs arrive.
+
+    Each log key counts once: within a micro-batch the earliest landed copy
+    (ties broken by content, as in batch decoding), across batches the first
+    batch that saw it, and never a key the stored ledger already has. The keys
+    seen so far and the per-token latest rows of every batch are kept under
+    ``state_dir``; updates are written before keys, so a replayed batch either
+    repeats identical updates (harmless to a maximum) or finds its keys seen.
     """
-    decoded = lg.decode_transfers(logs, contracts, transfer_topic, dedupe=False)
-    latest = decoded.groupBy("contract", "token_id").agg(
-        F.max_by(F.struct(*_LAST), F.struct("blockNumber", "logIndex")).alias("last"))
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").parquet(f"{state_dir}/updates/batch={batch_id}")
+    spark = logs.sparkSession
+    seen_dir, updates_dir = f"{state_dir}/seen", f"{state_dir}/updates"
+    key = ["transactionHash", "logIndex"]
+    if not path_exists(spark, f"{seen_dir}/batch=-1"):
+        stored.select(*key).where(F.col("transactionHash").isNotNull()
+                                  & F.col("logIndex").isNotNull()) \
+            .distinct().write.parquet(f"{seen_dir}/batch=-1")
 
-    writer = latest.writeStream.outputMode("update").foreachBatch(publish).option(
+    def step(batch: DataFrame, batch_id: int) -> None:
+        s = batch.sparkSession
+        decoded = lg.decode_transfers(batch, contracts, transfer_topic)
+        seen = s.read.parquet(seen_dir).drop("batch")
+        fresh = decoded.join(seen, key, "left_anti")
+        latest = fresh.groupBy("contract", "token_id").agg(
+            F.max_by(F.struct(*_LAST), F.struct("blockNumber", "logIndex")).alias("last"))
+        latest.write.mode("append").parquet(f"{updates_dir}/batch={batch_id}")
+        fresh.select(*key).write.mode("append").parquet(f"{seen_dir}/batch={batch_id}")
+
+    writer = logs.writeStream.foreachBatch(step).option(
         "checkpointLocation", f"{state_dir}/checkpoint")
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     return writer.start()
