@@ -40,7 +40,8 @@ def octets_to_long(o1: Column, o2: Column, o3: Column, o4: Column) -> Column:
 def long_to_ipv4(c) -> Column:
     """Dotted text of an unsigned 32-bit value."""
     v = _col(c).cast("long")
-    return F.concat_ws(".", *[F.floor(v / (1 << s)) % 256 for s in (24, 16, 8, 0)])
+    return F.concat_ws(".", *[F.call_function("shiftright", v, F.lit(s)).bitwiseAND(F.lit(255))
+                              .cast("string") for s in (24, 16, 8, 0)])
 
 
 def block_size(prefix, bits: int = 32) -> Column:

@@ -1,112 +1,53 @@
-"""Union of integer intervals per group, without one task per group.
-
-Intervals are range-partitioned on (group, lo). Each partition merges its own
-sorted intervals with pandas; a small table of per-partition maxima (at most
-partitions + groups rows, collected to the driver) tells each partition how
-far earlier partitions of the same group already reach, so islands that
-cross partition boundaries are joined exactly. A group that holds a third of
-all intervals is spread over many partitions like any other.
+"""Union of integer intervals per group, with bounded work per task.
+
+The value space is cut into fixed buckets of 2^bucket_bits values. Each
+interval is clipped into the buckets it spans, and the pieces of one
+(group, bucket) are merged with window functions: a window partition holds
+only the distinct pieces inside one bucket, so a group holding a third of all
+intervals still spreads over as many tasks as it has buckets. Merged pieces
+that touch a bucket edge (at most two per bucket) are then chained across
+buckets per group; all other pieces are already final.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from quarry.session import materialize
 
-_PID = "__iv_pid"
+# 2^20 values per bucket: for IPv4 that is 4096 buckets of a /12 each.
+DEFAULT_BUCKET_BITS = 20
 
 
-def _carry(rows, value: str) -> dict:
-    """Exclusive running max over partitions: {(pid, group): max of earlier pids}."""
-    by_group = defaultdict(list)
-    for r in rows:
-        by_group[r["g"]].append((r[_PID], r[value]))
-    carry = {}
-    for g, items in by_group.items():
-        best = None
-        for pid, v in sorted(items):
-            carry[(pid, g)] = best
-            if v is not None:
-                best = v if best is None else max(best, v)
-    return carry
+def _merge(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Merge overlapping or adjacent (lo, hi) rows within ``keys``."""
+    w = Window.partitionBy(*keys).orderBy("lo", "hi")
+    prev = F.max("hi").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    start = (prev.isNull() | (F.col("lo") > prev + 1)).cast("int")
+    marked = df.withColumn("__start", start)
+    island = F.sum("__start").over(w.rowsBetween(Window.unboundedPreceding, 0))
+    return (marked.withColumn("__island", island).groupBy(*keys, "__island")
+            .agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).drop("__island"))
 
 
 def union_intervals(df: DataFrame, group: str, lo: str = "lo", hi: str = "hi",
-                    partitions: int | None = None) -> DataFrame:
+                    bucket_bits: int = DEFAULT_BUCKET_BITS) -> DataFrame:
     """Merge overlapping and adjacent [lo, hi] intervals (inclusive) per group.
 
-    Returns (group, lo, hi) of the maximal merged intervals. Null bounds are
-    ignored.
+    Returns (group, lo, hi) of the maximal merged intervals; null bounds are
+    ignored. Values must be non-negative.
     """
-    gtype = df.schema[group].dataType
-    base = (df.where(F.col(lo).isNotNull() & F.col(hi).isNotNull())
-            .select(F.col(group).alias("g"), F.col(lo).cast("long").alias("lo"),
-                    F.col(hi).cast("long").alias("hi"))
-            .distinct())
-    ranged = (base.repartitionByRange(partitions, "g", "lo") if partitions
-              else base.repartitionByRange("g", "lo")).sortWithinPartitions("g", "lo", "hi")
-    local_schema = T.StructType([T.StructField(_PID, T.IntegerType()),
-                                 T.StructField("g", gtype),
-                                 T.StructField("lo", T.LongType()),
-                                 T.StructField("hi", T.LongType())])
-
-    def merge_local(batches):
-        from pyspark import TaskContext
-        pid = TaskContext.get().partitionId()
-        out_rows = []
-        cur = None  # [g, lo, hi]
-        for pdf in batches:
-            for g, a, b in zip(pdf["g"], pdf["lo"], pdf["hi"]):
-                if cur is not None and cur[0] == g and a <= cur[2] + 1:
-                    cur[2] = max(cur[2], b)
-                else:
-                    if cur is not None:
-                        out_rows.append((pid, *cur))
-                    cur = [g, a, b]
-        if cur is not None:
-            out_rows.append((pid, *cur))
-        yield pd.DataFrame(out_rows, columns=[_PID, "g", "lo", "hi"])
-
-    local = materialize(ranged.mapInPandas(merge_local, local_schema))
-    reach = local.groupBy(_PID, "g").agg(F.max("hi").alias("hi")).collect()
-    carry_hi = _carry(reach, "hi")
-
-    def mark_starts(batches):
-        out = []
-        for pdf in batches:
-            for pid, g, a, b in zip(pdf[_PID], pdf["g"], pdf["lo"], pdf["hi"]):
-                before = carry_hi.get((pid, g))
-                start = before is None or a > before + 1
-                out.append((pid, g, a, b, a if start else None))
-        yield pd.DataFrame(out, columns=[_PID, "g", "lo", "hi", "start"]).astype(
-            {"start": "Int64"})
-
-    marked_schema = T.StructType(local_schema.fields + [T.StructField("start", T.LongType())])
-    marked = materialize(local.mapInPandas(mark_starts, marked_schema))
-    last_start = marked.groupBy(_PID, "g").agg(F.max("start").alias("start")).collect()
-    carry_start = _carry(last_start, "start")
-
-    def assign(batches):
-        out = []
-        key = None
-        prev = None
-        for pdf in batches:
-            for pid, g, a, b, s in zip(pdf[_PID], pdf["g"], pdf["lo"], pdf["hi"], pdf["start"]):
-                if prev != (pid, g):
-                    key, prev = carry_start.get((pid, g)), (pid, g)
-                if not pd.isna(s):
-                    key = int(s)
-                out.append((g, key, a, b))
-        yield pd.DataFrame(out, columns=["g", "island", "lo", "hi"])
-
-    assigned = marked.mapInPandas(assign, T.StructType([
-        T.StructField("g", gtype), T.StructField("island", T.LongType()),
-        T.StructField("lo", T.LongType()), T.StructField("hi", T.LongType())]))
-    merged = assigned.groupBy("g", "island").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
-    return merged.select(F.col("g").alias(group), "lo", "hi")
+    size = 1 << bucket_bits
+    base = df.where(F.col(lo).isNotNull() & F.col(hi).isNotNull()).select(
+        F.col(group).alias("g"), F.col(lo).cast("long").alias("lo"),
+        F.col(hi).cast("long").alias("hi"))
+    first_b = F.floor(F.col("lo") / size).cast("long")
+    last_b = F.floor(F.col("hi") / size).cast("long")
+    pieces = base.select("g", "lo", "hi", F.explode(F.sequence(first_b, last_b)).alias("b")) \
+        .select("g", "b", F.greatest("lo", F.col("b") * size).alias("lo"),
+                F.least("hi", (F.col("b") + 1) * size - 1).alias("hi")).distinct()
+    merged = _merge(pieces, ["g", "b"])
+    touches = (F.col("lo") == F.col("b") * size) | (F.col("hi") == (F.col("b") + 1) * size - 1)
+    inner = merged.where(~touches).select("g", "lo", "hi")
+    # At most two edge pieces per bucket and group: a small window per group.
+    chained = _merge(merged.where(touches).select("g", "lo", "hi"), ["g"])
+    return inner.unionByName(chained).select(F.col("g").alias(group), "lo", "hi")

@@ -14,8 +14,8 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.ip import IPV4, block_size, block_text, long_to_ipv4, mask_halves, \
-    octets_to_long, parse_address, parse_block
+from quarry.functions.ip import block_size, block_text, long_to_ipv4, mask_halves, \
+    parse_address, parse_block
 from quarry.operators.intervals import union_intervals
 
 # Characters removed from both ends of a typed line: whitespace as Python's
@@ -34,8 +34,9 @@ def clean_line(c: Column) -> Column:
     return F.regexp_replace(s, rf"^{_EDGE}+|{_EDGE}+$", "")
 
 
-def _octets(text: Column, pattern: str, first_group: int) -> list[Column]:
-    return [F.regexp_extract(text, pattern, first_group + i).cast("int") for i in range(4)]
+# Line shapes after digits become N: address, CIDR, short range, full range.
+SHAPE_ADDRESS, SHAPE_CIDR = "N.N.N.N", "N.N.N.N/N"
+SHAPE_SHORT, SHAPE_RANGE = "N.N.N.N-N", "N.N.N.N-N.N.N.N"
 
 
 def parse_ip_specs(lines: DataFrame, line_col: str = "line",
@@ -44,43 +45,51 @@ def parse_ip_specs(lines: DataFrame, line_col: str = "line",
 
     Forms: ``a.b.c.d``, ``a.b.c.d/m`` (m of one or two digits; host bits are
     cleared; m > 32 is read as the short range ``a.b.c.d-m``), ``a.b.c.d-e``
-    and ``a.b.c.d-w.x.y.z``. A range starting at .1 widens to .0 and one
-    ending at .254 to .255. Errors: ``bad_octet``, ``reversed``,
-    ``bad_format``. Empty lines give no row.
+    and ``a.b.c.d-w.x.y.z``, numbers of at most three digits. A range starting
+    at .1 widens to .0 and one ending at .254 to .255. Errors: ``bad_octet``,
+    ``reversed``, ``bad_format``. Empty lines give no row.
+
+    A line is classified once by its shape (digit runs replaced by N) and its
+    numbers are split out once, so every later step is an array lookup.
     """
     keep = keep or [c for c in lines.columns if c != line_col]
     t = clean_line(F.col(line_col))
-    p1 = rf"^{IPV4}$"
-    p2 = rf"^{IPV4}/([0-9]{{1,2}})$"
-    p3 = rf"^{IPV4}-([0-9]{{1,3}})$"
-    p4 = rf"^{IPV4}-{IPV4}$"
     df = lines.select(*keep, t.alias("__t")).where(
         F.col("__t").isNotNull() & (F.col("__t") != ""))
-    s = F.col("__t")
-    a = _octets(s, r"^" + IPV4, 1)  # the first address of every form
-    m = F.regexp_extract(s, p2, 5).try_cast("int")
-    e = F.when(s.rlike(p3), F.regexp_extract(s, p3, 5).try_cast("int")) \
-        .when(s.rlike(p2) & (m > 32), m)
-    b = _octets(s, p4, 5)
-    is1, is2, is4 = s.rlike(p1), s.rlike(p2), s.rlike(p4)
-    is_short = s.rlike(p3) | (is2 & (m > 32))
-    is_cidr = is2 & (m <= 32)
-    bad = F.greatest(*a) > 255
-    bad = bad | (is_short & (e > 255)) | (is4 & (F.greatest(*b) > 255))
-    ip1 = octets_to_long(*a)
-    size = block_size(F.coalesce(m, F.lit(32)))
+    shape = F.regexp_replace("__t", "[0-9]+", "N")
+    digits = F.split("__t", "[./-]", -1)
+    df = df.select(*keep, shape.alias("__shape"), digits.alias("__d"))
+    d, sh = F.col("__d"), F.col("__shape")
+    short_digits = F.forall(d, lambda x: F.length(x) <= 3)
+    n = F.transform(d, lambda x: x.try_cast("long"))
+    fifth = F.try_element_at(d, F.lit(5))
+    df = df.select(*keep, sh.alias("__shape"), n.alias("__n"),
+                   (short_digits & F.when(sh == SHAPE_CIDR, F.length(fifth) <= 2)
+                    .otherwise(F.lit(True))).alias("__ok_len"))
+    sh = F.col("__shape")
+    n = [F.try_element_at(F.col("__n"), F.lit(i + 1)) for i in range(8)]
+    nums = F.col("__n")
+    known = sh.isin(SHAPE_ADDRESS, SHAPE_CIDR, SHAPE_SHORT, SHAPE_RANGE) & F.col("__ok_len")
+    m = n[4]
+    is1 = sh == SHAPE_ADDRESS
+    is_cidr = (sh == SHAPE_CIDR) & (m <= 32)
+    is_short = (sh == SHAPE_SHORT) | ((sh == SHAPE_CIDR) & (m > 32))
+    is_range = is_short | (sh == SHAPE_RANGE)
+    bad = F.exists(nums, lambda x: x > 255) & ~((sh == SHAPE_CIDR) & F.forall(
+        F.slice(nums, 1, 4), lambda x: x <= 255))
+    ip1 = n[0] * 16777216 + n[1] * 65536 + n[2] * 256 + n[3]
+    size = F.call_function("shiftleft", F.lit(1).cast("long"),
+                           (F.lit(32) - F.least(m, F.lit(32))).cast("int"))
     cidr_lo = ip1 - F.pmod(ip1, size)
-    end_short = octets_to_long(a[0], a[1], a[2], e)
-    end_full = octets_to_long(*b)
-    r_lo, r_hi = ip1, F.when(is_short, end_short).otherwise(end_full)
-    is_range = is_short | is4
-    widen_lo = F.when(F.pmod(r_lo, F.lit(256)) == 1, r_lo - 1).otherwise(r_lo)
-    widen_hi = F.when(F.pmod(r_hi, F.lit(256)) == 254, r_hi + 1).otherwise(r_hi)
-    error = (F.when(~(is1 | is2 | is_short | is4), F.lit("bad_format"))
+    end = F.when(is_short, n[0] * 16777216 + n[1] * 65536 + n[2] * 256 + n[4]) \
+        .otherwise(n[4] * 16777216 + n[5] * 65536 + n[6] * 256 + n[7])
+    widen_lo = F.when(F.pmod(ip1, F.lit(256)) == 1, ip1 - 1).otherwise(ip1)
+    widen_hi = F.when(F.pmod(end, F.lit(256)) == 254, end + 1).otherwise(end)
+    error = (F.when(~known, F.lit("bad_format"))
              .when(bad, F.lit("bad_octet"))
-             .when(is_range & (r_hi < r_lo), F.lit("reversed")))
-    lo = (F.when(is1, ip1).when(is_cidr, cidr_lo).when(is_range, widen_lo))
-    hi = (F.when(is1, ip1).when(is_cidr, cidr_lo + size - 1).when(is_range, widen_hi))
+             .when(is_range & (end < ip1), F.lit("reversed")))
+    lo = F.when(is1, ip1).when(is_cidr, cidr_lo).when(is_range, widen_lo)
+    hi = F.when(is1, ip1).when(is_cidr, cidr_lo + size - 1).when(is_range, widen_hi)
     out = df.select(*keep, error.alias("error"), lo.alias("__lo"), hi.alias("__hi"))
     return out.select(*keep, F.when(F.col("error").isNull(), F.col("__lo")).alias("lo"),
                       F.when(F.col("error").isNull(), F.col("__hi")).alias("hi"), "error")
@@ -127,19 +136,32 @@ def collapse_ranges(intervals: DataFrame, group: str = "list_name") -> DataFrame
 def split_blocks(blocks: DataFrame, group: str = "list_name", max_prefix: int = 24
                  ) -> DataFrame:
     """Split blocks wider than /max_prefix into /max_prefix blocks; total the
-    addresses of each group (the sum of block sizes) on every row."""
+    addresses of each group (the sum of block sizes) on every row.
+
+    Totals are joined to the (small) block table before the split, so the
+    exploded rows are never shuffled.
+    """
     step = 1 << (32 - max_prefix)
-    wide = F.col("prefix") < max_prefix
-    starts = F.when(wide, F.sequence(F.col("lo"), F.col("hi"), F.lit(step).cast("long"))) \
-        .otherwise(F.array(F.col("lo")))
-    out = blocks.select(group, F.explode(starts).alias("lo"),
-                        F.when(wide, F.lit(max_prefix)).otherwise(F.col("prefix")).alias("prefix"),
-                        (F.col("hi") - F.col("lo") + 1).alias("__size"), "network")
     totals = blocks.groupBy(group).agg(F.sum(F.col("hi") - F.col("lo") + 1).alias("total"))
-    out = out.select(group, F.concat(long_to_ipv4("lo"), F.lit("/"),
-                                     F.col("prefix").cast("string")).alias("network"),
-                     "prefix", (block_size(F.col("prefix"))).alias("n_addresses"))
-    return out.join(totals, group, "left")
+    sized = blocks.join(totals, group)
+    wide = F.col("prefix") < max_prefix
+    prefix = F.when(wide, F.lit(max_prefix)).otherwise(F.col("prefix"))
+    # Cut wide blocks into chunks of at most 4096 output blocks and spread the
+    # chunks evenly, so one /8 does not make a single task emit 65,536 rows.
+    chunk = step << 12
+    chunks = sized.select(group, "hi", prefix.alias("prefix"), "total", F.explode(
+        F.when(wide, F.sequence(F.col("lo"), F.col("hi"), F.lit(chunk).cast("long")))
+        .otherwise(F.array(F.col("lo")))).alias("clo"))
+    parallel = chunks.sparkSession.sparkContext.defaultParallelism
+    chunks = chunks.repartition(max(parallel * 2, 1))
+    chi = F.least(F.col("hi"), F.col("clo") + chunk - 1)
+    starts = F.when(F.col("prefix") == max_prefix,
+                    F.sequence(F.col("clo"), chi, F.lit(step).cast("long"))) \
+        .otherwise(F.array(F.col("clo")))
+    out = chunks.select(group, F.explode(starts).alias("lo"), "prefix", "total")
+    return out.select(group, F.concat(long_to_ipv4("lo"), F.lit("/"),
+                                      F.col("prefix").cast("string")).alias("network"),
+                      "prefix", block_size(F.col("prefix")).alias("n_addresses"), "total")
 
 
 def parse_networks(networks: DataFrame, network_col: str = "network") -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.ip import long_to_ipv4
 from quarry.operators import network as net
-from quarry.session import output_dir
+from quarry.session import materialize, output_dir
 from quarry.sources.tables import read_table
 
 
@@ -30,7 +30,8 @@ def collapse_ip_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def split_ip_blocks(spark: SparkSession, base_dir: str) -> DataFrame:
     """The collapsed blocks split into /24s, with each list's address total."""
-    blocks = net.collapse_ranges(_valid_intervals(spark, base_dir), "list_name")
+    blocks = materialize(net.collapse_ranges(_valid_intervals(spark, base_dir), "list_name"),
+                         "ip_cover")
     return net.split_blocks(blocks).select("list_name", "network", "prefix", "total")
 
 
@@ -42,11 +43,16 @@ def ip_list_cleanup_job(spark: SparkSession, base_dir: str, out_dir: str | None
     ``out_dir``; returns the blocks, read back.
     """
     out_dir = out_dir or output_dir(spark, "ip_lists")
+    # Parsed lines feed both the quarantine and the merge: written once.
     parsed = parse_ip_specs(spark, base_dir)
+    parsed.write.parquet(f"{out_dir}/parsed")
+    parsed = spark.read.parquet(f"{out_dir}/parsed")
     parsed.where(F.col("error").isNotNull()).select(
         "line_id", "list_name", F.col("error").alias("reason")).write.parquet(
         f"{out_dir}/rejected")
-    blocks = net.collapse_ranges(parsed.where(F.col("error").isNull()), "list_name")
+    # The cover is small (one row per block) and read twice by the split.
+    blocks = materialize(net.collapse_ranges(parsed.where(F.col("error").isNull()), "list_name"),
+                         "ip_cover")
     split = net.split_blocks(blocks).select("list_name", "network", "n_addresses", "total")
     split.write.partitionBy("list_name").parquet(f"{out_dir}/blocks")
     return spark.read.parquet(f"{out_dir}/blocks").select(
