@@ -343,6 +343,11 @@ def sync_ledger(stored: DataFrame, logs: DataFrame, positions: DataFrame | None
     a broadcast of a few rows.
     """
     positions = positions if positions is not None else saved_positions(stored)
+    # The lowest saved position, as a literal, reaches the Parquet scan: row
+    # groups of older blocks are skipped before any decoding.
+    floor = positions.agg(F.min("position")).first()[0]
+    if floor is not None:
+        logs = logs.where(F.col("blockNumber") > F.lit(int(floor)))
     decoded = lg.decode_transfers(logs, TRACKED, TRANSFER_TOPIC, keep_ingested=True)
     fresh = decoded.join(F.broadcast(positions), "contract", "inner") \
         .where(F.col("blockNumber") > F.col("position")).drop("position")
