@@ -358,3 +358,23 @@ SELECT c.c_custkey, p.p_partkey, p.p_name, count(*) AS n_lines
 FROM customer c JOIN orders o ON o.o_custkey = c.c_custkey JOIN lineitem l ON l.l_orderkey = o.o_orderkey
 JOIN part p ON p.p_partkey = l.l_partkey GROUP BY c.c_custkey, p.p_partkey, p.p_name
 """
+
+
+STAKE_PROGRESS_SQL = """
+WITH s AS (SELECT start_time + 10800 AS t0 FROM stakes ORDER BY id LIMIT 1),
+act AS (SELECT st.*, s.t0 FROM stakes st, s
+        WHERE st.start_time <= s.t0 AND s.t0 < st.end_time
+          AND ((s.t0 % 86400) // 3600) IN (3,4,5,6,7,8,10,11,12,13,14,15,17,18,19,20,21,22)),
+g AS (SELECT chain, name, class_field, count(*) AS total FROM act GROUP BY chain, name, class_field),
+c AS (SELECT chain, arg_min(start_time, id) AS st0, count(*) AS all_n, max(t0) AS t0 FROM act GROUP BY chain),
+o AS (SELECT g.*, c.st0, c.all_n, c.t0,
+        coalesce(sum(total) OVER (PARTITION BY g.chain ORDER BY
+          CASE class_field WHEN 'Warden' THEN 1 WHEN 'Raider' THEN 2 WHEN 'Scout' THEN 3
+                           WHEN 'Titan' THEN 4 ELSE 5 END, name NULLS LAST, class_field NULLS LAST
+          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS earlier
+      FROM g JOIN c USING (chain))
+SELECT chain, CASE WHEN chain = 0 THEN '97' ELSE '98' END AS chain_label, name, class_field, total,
+  CAST(least(total, greatest(0, floor(all_n * ((t0 - st0) / 6 / 3600)) + 1 - earlier)) AS BIGINT) AS active,
+  'current' AS stage
+FROM o
+"""
