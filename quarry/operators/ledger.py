@@ -239,7 +239,7 @@ def decode_token_metadata(meta: DataFrame, uri_col: str = "uri") -> DataFrame:
     raw = F.try_to_binary(body, F.lit("base64"))
     text = F.when(F.try_validate_utf8(raw.cast("string")).isNotNull(), raw.cast("string"))
     doc = F.try_parse_json(text)
-    is_object = F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False))
+    is_object = doc.isNotNull() & F.coalesce(text.rlike(r"^[ \t\r\n]*\{"), F.lit(False))
     ok = F.coalesce(uri.startswith(METADATA_PREFIX), F.lit(False)) & raw.isNotNull() & is_object
     image = F.try_variant_get(doc, "$.image", "string")
     svg_bytes = F.try_to_binary(F.substring_index(image, ",", -1), F.lit("base64"))
