@@ -134,3 +134,28 @@ def mask_halves(hi: Column, lo: Column, family: Column, prefix: Column) -> tuple
 def block_text(block: Column) -> Column:
     """Text of an IPv4 block 'a.b.c.d/p'."""
     return F.concat(long_to_ipv4(block["lo"]), F.lit("/"), block["prefix"].cast("string"))
+
+
+# An IPv4 octet as the ipaddress module accepts it: 0-255, no leading zeros.
+_V4_OCTET = r"(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9][0-9]|[0-9])"
+_V4_TEXT = rf"^{_V4_OCTET}\.{_V4_OCTET}\.{_V4_OCTET}\.{_V4_OCTET}$"
+_V4_CIDR = rf"^{_V4_OCTET}\.{_V4_OCTET}\.{_V4_OCTET}\.{_V4_OCTET}/([0-9]+)$"
+
+
+def parse_ipv4_block(text: Column, addresses_only: bool = False) -> Column:
+    """An IPv4 address or CIDR (host bits cleared) as a block, with built-ins;
+    null for anything else (IPv6 included)."""
+    is_addr = text.rlike(_V4_TEXT)
+    is_cidr = F.lit(False) if addresses_only else text.rlike(_V4_CIDR)
+    octs = [F.regexp_extract(text, _V4_CIDR, i + 1).cast("long") for i in range(4)]
+    addr_octs = [F.regexp_extract(text, _V4_TEXT, i + 1).cast("long") for i in range(4)]
+    prefix_text = F.regexp_extract(text, _V4_CIDR, 5)
+    prefix = F.when(is_addr, F.lit(32)).otherwise(
+        F.when(F.length(prefix_text) <= 3, prefix_text.try_cast("int")))
+    value = F.when(is_addr, octets_to_long(*addr_octs)).otherwise(octets_to_long(*octs))
+    host = F.call_function("shiftleft", F.lit(1).cast("long"),
+                           (F.lit(32) - F.coalesce(prefix, F.lit(32))).cast("int"))
+    ok = is_addr | (is_cidr & prefix.isNotNull() & (prefix <= 32))
+    return F.when(ok, F.struct(F.lit(4).alias("family"), F.lit(0).cast("long").alias("hi"),
+                               (value - F.pmod(value, host)).alias("lo"),
+                               prefix.cast("int").alias("prefix")))

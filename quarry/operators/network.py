@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.ip import block_size, block_text, long_to_ipv4, mask_halves, \
-    parse_address, parse_block
+    parse_address, parse_block, parse_ipv4_block
 from quarry.operators.intervals import union_intervals
 
 # Characters removed from both ends of a typed line: whitespace as Python's
@@ -164,9 +164,22 @@ def split_blocks(blocks: DataFrame, group: str = "list_name", max_prefix: int =
                       "prefix", block_size(F.col("prefix")).alias("n_addresses"), "total")
 
 
+def with_block(df: DataFrame, text_col: str, name: str, addresses_only: bool = False
+               ) -> DataFrame:
+    """Add the parsed block of a text column (null when not exactly one valid
+    block). IPv4 text is parsed by built-in expressions; only text holding a
+    ':' (IPv6) goes through the Python parser."""
+    text = strip_text(F.col(text_col))
+    v6 = F.coalesce(text.contains(":"), F.lit(False))
+    four = df.where(~v6).withColumn(name, parse_ipv4_block(text, addresses_only))
+    parse = parse_address if addresses_only else parse_block
+    six = df.where(v6).withColumn(name, parse(F.col(text_col)))
+    return four.unionByName(six)
+
+
 def parse_networks(networks: DataFrame, network_col: str = "network") -> DataFrame:
     """Networks with their parsed block (family, hi, lo, prefix)."""
-    return networks.withColumn("__net", parse_block(F.col(network_col)))
+    return with_block(networks, network_col, "__net")
 
 
 def containing_networks(blocks: DataFrame, networks: DataFrame, block_col: str = "__blk",
@@ -206,8 +219,7 @@ def containing_networks(blocks: DataFrame, networks: DataFrame, block_col: str =
 def ip_blocks(lines: DataFrame, line_col: str = "line", addresses_only: bool = False
               ) -> DataFrame:
     """Lines that are exactly one valid block (or address) with it parsed."""
-    parse = parse_address if addresses_only else parse_block
-    out = lines.withColumn("__blk", parse(F.col(line_col)))
+    out = with_block(lines, line_col, "__blk", addresses_only)
     return out.where(F.col("__blk.family").isNotNull())
 
 
