@@ -134,3 +134,36 @@ def update_from(target: DataFrame, source: DataFrame, keys: list[str], set_cols:
 def delete_where(df: DataFrame, predicate: Column) -> DataFrame:
     """Delete rows where the predicate is true; an unknown (null) keeps the row."""
     return df.where(~F.coalesce(predicate, F.lit(False)))
+
+
+def get_or_create(target: DataFrame, candidates: DataFrame, unique_sets: list[list[str]],
+                  id_col: str = "id") -> tuple[DataFrame, DataFrame]:
+    """Match candidates to existing rows, creating the rest.
+
+    A candidate takes the id of a target row that agrees on any unique key set
+    (tried in order), else on all the candidate's columns; the others are new
+    rows with fresh ids. Returns (candidates with ``id`` and ``created``, the
+    next target table).
+    """
+    cols = candidates.columns
+    found = candidates
+    ids = []
+    for i, keys in enumerate(unique_sets + [cols]):
+        side = target.select(*[F.col(k).alias(f"__k{i}_{k}") for k in keys],
+                             F.col(id_col).alias(f"__id{i}")).dropDuplicates(
+            [f"__k{i}_{k}" for k in keys])
+        cond = reduce(lambda a, b: a & b, [F.col(k) == F.col(f"__k{i}_{k}") for k in keys])
+        found = found.join(side, cond, "left").drop(*[f"__k{i}_{k}" for k in keys])
+        ids.append(F.col(f"__id{i}"))
+    found = found.withColumn(id_col, F.coalesce(*ids)).drop(*[f"__id{i}" for i in
+                                                              range(len(ids))])
+    matched = found.where(F.col(id_col).isNotNull()).withColumn("created", F.lit(False))
+    missing = found.where(F.col(id_col).isNull()).drop(id_col).dropDuplicates(cols)
+    created = next_ids(missing.select(*cols), target, cols, id_col).withColumn(
+        "created", F.lit(True))
+    result = matched.select(*cols, id_col, "created").unionByName(
+        created.select(*cols, id_col, "created"))
+    inserts = created.select(*[F.col(c).cast(target.schema[c].dataType) if c in created.columns
+                               else F.lit(None).cast(target.schema[c].dataType).alias(c)
+                               for c in target.columns])
+    return result, target.unionByName(inserts)

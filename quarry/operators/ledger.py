@@ -252,3 +252,77 @@ def decode_token_metadata(meta: DataFrame, uri_col: str = "uri") -> DataFrame:
         F.when(ok, F.try_variant_get(doc, "$.name", "string")).alias("meta_name"),
         F.when(ok, F.try_variant_get(doc, "$.description", "string")).alias("meta_description"),
         F.when(ok, texts).alias("texts"))
+
+
+# Static argument types the event decoder turns into text.
+STATIC_TYPES = ("address", "uint256", "uint8", "uint64", "int256", "bool", "bytes32")
+
+
+def event_layouts(spark, events: list[dict]) -> DataFrame:
+    """A small signature table: one row per event layout with each argument's
+    slot (its topic index when indexed, else its 32-byte data word).
+
+    ``events``: dicts with ``topic0``, ``name``, optional ``contract`` (None
+    for any contract) and ``inputs`` [(name, type, indexed)].
+    """
+    rows = []
+    for e in events:
+        t_slot, d_slot, args = 1, 0, []
+        for name, typ, indexed in e["inputs"]:
+            if indexed:
+                args.append((name, typ, True, t_slot))
+                t_slot += 1
+            else:
+                args.append((name, typ, False, d_slot))
+                d_slot += 1
+        rows.append(((e.get("contract") or "").lower(), e["topic0"].lower(), e["name"],
+                     t_slot, args))
+    schema = ("contract string, topic0 string, event string, n_topics int, "
+              "args array<struct<name:string,type:string,indexed:boolean,slot:int>>")
+    return spark.createDataFrame(rows, schema)
+
+
+def decode_events(logs: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Pick each log's event by (contract, topic0) and decode its arguments.
+
+    The layout table is small (a few rows per event) and broadcast; a layout
+    with an empty contract applies to every contract, a contract's own layout
+    wins. Arguments come back as a map of name to text: addresses lower-case,
+    integers in decimal (hex when beyond 38 digits), booleans as true/false;
+    dynamic types keep their raw 32-byte word. Unknown topics give nothing.
+    """
+    t = F.col("topics")
+    keyed = logs.select("*", F.lower("address").alias("__addr"),
+                        F.lower(topic(t, 0)).alias("__topic0"))
+    lay = layouts.select(F.col("contract").alias("__lc"), F.col("topic0").alias("__lt"),
+                         "event", F.col("n_topics").alias("__ln"), "args")
+    own = F.broadcast(lay.where(F.col("__lc") != ""))
+    generic = F.broadcast(lay.where(F.col("__lc") == ""))
+    # Layouts are a few rows: both joins broadcast them, so logs never shuffle.
+    on_own = (F.col("__addr") == F.col("__lc")) & (F.col("__topic0") == F.col("__lt")) \
+        & (F.size(t) == F.col("__ln"))
+    on_generic = (F.col("__topic0") == F.col("__lt")) & (F.size(t) == F.col("__ln"))
+    specific = keyed.join(own, on_own, "inner")
+    rest_logs = keyed.join(own, on_own, "left_anti")
+    fallback = rest_logs.join(generic, on_generic, "inner")
+    rest = list(logs.columns)
+    picked = specific.unionByName(fallback).select(*rest, F.struct("event", "args").alias("__e"))
+
+    def word(a):
+        data_word = F.substring(F.col("data"), F.lit(3) + a["slot"] * 64, F.lit(64))
+        return F.when(a["indexed"], F.substring(F.try_element_at(t, a["slot"] + 1), 3, 64)) \
+            .otherwise(data_word)
+
+    def text(a):
+        w = word(a)
+        num = hex_to_decimal(F.concat(F.lit("0x"), w))
+        return (F.when(a["type"] == "address", F.concat(F.lit("0x"), F.lower(F.substring(w, -40, 40))))
+                .when(a["type"] == "bool", F.when(F.regexp_replace(w, "0", "") == "", "false")
+                      .otherwise("true"))
+                .when(a["type"].startswith("uint"), F.coalesce(num.cast("string"),
+                                                                F.concat(F.lit("0x"), F.lower(w))))
+                .otherwise(F.concat(F.lit("0x"), F.lower(w))))
+
+    args = F.map_from_entries(F.transform(F.col("__e.args"),
+                                          lambda a: F.struct(a["name"], text(a))))
+    return picked.select(*rest, F.col("__e.event").alias("event"), args.alias("args"))

@@ -10,3 +10,8 @@ def read_table(spark: SparkSession, base_dir: str, name: str,
     """Read ``{base_dir}/{name}.parquet``; ``columns`` prunes the scan."""
     df = spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
     return df.select(*columns) if columns else df
+
+
+def from_records(spark: SparkSession, rows: list, schema) -> DataFrame:
+    """A table from local rows with an explicit schema (small inputs only)."""
+    return spark.createDataFrame(rows, schema)
