@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.text import ID_DELIMITER, ID_LENGTH, split_ids, split_tokens, year_from_text
+from quarry.operators.joins import skew_join
 from quarry.operators.ordering import rank_in_group, row_number_in_group
 
 # Score labels used by the scoring job: 100, 200, ... 1000.
@@ -109,15 +110,14 @@ def relation_aggregate(df: DataFrame, value_cols: list[str], row_key: list[str],
     values = latest_values(df, id_col, group_cols, value_cols, order_cols)
     edges = relation_edges(df, row_key, relation_col, delimiter, length,
                            carry=list(dict.fromkeys(group_cols + carry)))
-    vals = values.select(F.col(id_col).alias("__token"),
+    vals = values.select(F.col(id_col).alias("__vtoken"),
                          *[F.col(g).alias(f"__g_{g}") for g in group_cols],
                          *[F.col(c).alias(f"__v_{c}") for c in value_cols])
-    cond = edges["__token"] == vals["__token"]
-    for g in group_cols:
-        cond = cond & edges[g].eqNullSafe(vals[f"__g_{g}"])
-    # The hot side of this join is a popular related id; AQE splits skewed
-    # partitions of the edge side, and the value side holds one row per key.
-    joined = edges.join(vals, cond, "left")
+    # A popular related id can hold a large share of all edges: its edges join
+    # a broadcast of its (single) value row, the rest take the shuffled join.
+    joined = skew_join(edges, vals, ["__token", *group_cols],
+                       ["__vtoken", *[f"__g_{g}" for g in group_cols]], "left",
+                       null_safe=[False] + [True] * len(group_cols))
     aggs = []
     for c in value_cols:
         for fn in funcs:
