@@ -17,9 +17,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-OCTET = r"([0-9]{1,3})"
-IPV4 = rf"{OCTET}\.{OCTET}\.{OCTET}\.{OCTET}"
-
 BLOCK_TYPE = T.StructType([
     T.StructField("family", T.IntegerType()),
     T.StructField("hi", T.LongType()),
