@@ -15,28 +15,28 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot when it holds at least this share of the big side's rows...
-HOT_FRACTION = 0.001
-# ...and at least this many rows (small inputs never split).
+# A key is hot when it holds at least this many rows of the big side: more
+# than one task should take (small inputs never split).
 HOT_MIN_ROWS = 100_000
 # Most hot keys considered; their small-side rows are broadcast.
 MAX_HOT_KEYS = 1000
 
 
-def hot_keys(df: DataFrame, keys: list[str], fraction: float = HOT_FRACTION,
-             min_rows: int = HOT_MIN_ROWS, max_keys: int = MAX_HOT_KEYS) -> list[tuple]:
-    """The keys holding at least ``fraction`` of the rows (and ``min_rows``)."""
+def hot_keys(df: DataFrame, keys: list[str], min_rows: int = HOT_MIN_ROWS,
+             max_keys: int = MAX_HOT_KEYS) -> list[tuple]:
+    """The (at most ``max_keys``) heaviest keys holding ``min_rows`` rows or more.
+
+    One pass: a map-side combined count per key, then a top-k of the keys over
+    the threshold.
+    """
     present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
     counts = df.where(present).groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
-    total = df.count()
-    floor = max(int(total * fraction), min_rows)
-    top = counts.where(F.col("__n") >= floor).orderBy(F.desc("__n")).limit(max_keys).collect()
+    top = counts.where(F.col("__n") >= min_rows).orderBy(F.desc("__n")).limit(max_keys).collect()
     return [tuple(r[k] for k in keys) for r in top]
 
 
 def skew_join(big: DataFrame, small: DataFrame, big_keys: list[str], small_keys: list[str],
-              how: str = "inner", fraction: float = HOT_FRACTION,
-              min_rows: int = HOT_MIN_ROWS, max_keys: int = MAX_HOT_KEYS,
+              how: str = "inner", min_rows: int = HOT_MIN_ROWS, max_keys: int = MAX_HOT_KEYS,
               null_safe: list[bool] | None = None) -> DataFrame:
     """``big`` joined to ``small`` (inner or left) on big_keys == small_keys.
 
@@ -50,7 +50,7 @@ def skew_join(big: DataFrame, small: DataFrame, big_keys: list[str], small_keys:
                  for a, b, ns in zip(left_cols, right_cols, null_safe)]
         return reduce(lambda x, y: x & y, parts)
 
-    hot = hot_keys(big, big_keys, fraction, min_rows, max_keys)
+    hot = hot_keys(big, big_keys, min_rows, max_keys)
     if not hot:
         return big.join(small, cond(big_keys, small_keys), how)
     spark = big.sparkSession

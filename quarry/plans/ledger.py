@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from quarry.functions.hexcodec import ZERO_ADDRESS, address_to_word
 from quarry.operators import changes as ch
 from quarry.operators import ledger as lg
-from quarry.plans.chain import COLLECTION_A, COLLECTION_B, CUSTODIANS, TRANSFER_TOPIC
+from quarry.plans.chain import APPROVAL_FOR_ALL_TOPIC, APPROVAL_TOPIC, COLLECTION_A, \
+    COLLECTION_B, CUSTODIANS, TRANSFER_TOPIC
 from quarry.session import output_dir
 from quarry.sources.tables import read_table
 
@@ -400,3 +401,32 @@ def block_at_time(spark: SparkSession, base_dir: str) -> DataFrame:
     logs = read_table(spark, base_dir, "raw_logs", ["blockNumber", "ingested_at"])
     blocks = logs.groupBy("blockNumber").agg(F.min("ingested_at").alias("ts"))
     return lg.block_at_time(blocks, "ts").select("day", "block", "block_time")
+
+
+# Event layouts the ledger decodes: fungible and per-collection Transfer, Approval
+# and ApprovalForAll (argument name, type, indexed).
+EVENT_LAYOUTS = [
+    {"topic0": TRANSFER_TOPIC, "name": "Transfer",
+     "inputs": [("from", "address", True), ("to", "address", True), ("value", "uint256", False)]},
+    {"topic0": TRANSFER_TOPIC, "name": "Transfer", "contract": COLLECTION_A,
+     "inputs": [("from", "address", True), ("to", "address", True),
+                ("tokenId", "uint256", True)]},
+    {"topic0": TRANSFER_TOPIC, "name": "Transfer", "contract": COLLECTION_B,
+     "inputs": [("from", "address", True), ("to", "address", True),
+                ("tokenId", "uint256", True)]},
+    {"topic0": APPROVAL_TOPIC, "name": "Approval",
+     "inputs": [("owner", "address", True), ("spender", "address", True),
+                ("value", "uint256", False)]},
+    {"topic0": APPROVAL_FOR_ALL_TOPIC, "name": "ApprovalForAll",
+     "inputs": [("owner", "address", True), ("operator", "address", True),
+                ("approved", "bool", False)]},
+]
+
+
+def decode_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every landed log (once each) decoded by its event layout; unknown events
+    give nothing. Arguments come back as a name -> text map."""
+    logs = lg.dedupe_logs(read_table(spark, base_dir, "raw_logs"))
+    out = lg.decode_events(logs, lg.event_layouts(spark, EVENT_LAYOUTS))
+    return out.select("transactionHash", "logIndex", F.lower("address").alias("contract"),
+                      "blockNumber", "event", "args")

@@ -40,3 +40,9 @@ def generate_related(spark: SparkSession, base_dir: str, seed: int = 11) -> Data
     return out.withColumn("o_orderstatus",
                           F.element_at(F.array(F.lit("F"), F.lit("O"), F.lit("P")),
                                        (F.pmod(F.col("o_orderkey"), F.lit(3)) + 1).cast("int")))
+
+
+def generate_people(spark: SparkSession, base_dir: str, seed: int = 5) -> DataFrame:
+    """One synthetic person (name, company, city, unique phone) per customer."""
+    n = read_table(spark, base_dir, "customer", ["c_custkey"]).count()
+    return sy.generate_people(spark, n, seed)

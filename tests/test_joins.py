@@ -11,8 +11,9 @@ def test_skew_join_equals_plain_join(spark):
     small = spark.createDataFrame([("hot", 0, "H0"), ("hot", 1, "H1")] +
                                   [(f"k{i}", j, f"v{i}") for i in range(50) for j in (0, 1)],
                                   "sk string, sg int, v string")
-    assert ("hot", 0) in hot_keys(big, ["k", "g"], fraction=0.1, min_rows=1)
-    split = skew_join(big, small, ["k", "g"], ["sk", "sg"], "left", fraction=0.1, min_rows=1)
+    assert hot_keys(big, ["k", "g"], min_rows=400) == [("hot", 0), ("hot", 1)] or \
+        set(hot_keys(big, ["k", "g"], min_rows=400)) == {("hot", 0), ("hot", 1)}
+    split = skew_join(big, small, ["k", "g"], ["sk", "sg"], "left", min_rows=400)
     plain = big.join(small, (F.col("k") == F.col("sk")) & (F.col("g") == F.col("sg")), "left")
     cols = ["id", "k", "g", "v"]
     assert sorted(map(tuple, split.select(cols).collect()), key=str) == \
