@@ -77,11 +77,14 @@ def _address_networks(spark: SparkSession, base_dir: str) -> DataFrame:
     return lines, net.containing_networks(lines, _networks(spark, base_dir))
 
 
-def ip_to_country(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Country of each single address line, by its widest containing network."""
+def ip_to_country(spark: SparkSession, base_dir: str, longest_prefix: bool = False
+                  ) -> DataFrame:
+    """Country of each single address line, by its widest containing network
+    (or its most specific one with ``longest_prefix``)."""
     lines, pairs = _address_networks(spark, base_dir)
+    pick = F.max_by if longest_prefix else F.min_by
     widest = pairs.groupBy("line_id").agg(
-        F.min_by(F.struct("network", "geoname_id"), F.col("__net.prefix")).alias("__w"))
+        pick(F.struct("network", "geoname_id"), F.col("__net.prefix")).alias("__w"))
     locs = read_table(spark, base_dir, "geo_locations",
                       ["geoname_id", "country_iso_code", "country_name"])
     out = lines.select("line_id", net.strip_text(F.col("line")).alias("address")) \
