@@ -31,7 +31,9 @@ def clone_table_schema(df: DataFrame, path: str, not_null: list[str] | None = No
     spark = df.sparkSession
     empty = spark.createDataFrame(spark.sparkContext.emptyRDD(), schema)
     empty.write.parquet(path)
-    return spark.read.schema(schema).parquet(path)
+    # File reads report every column nullable; the written files keep the
+    # declared nullability, and the rows read back carry the declared schema.
+    return spark.createDataFrame(spark.read.schema(schema).parquet(path).rdd, schema)
 
 
 def recorded_keys(df: DataFrame) -> dict:
