@@ -75,3 +75,15 @@ def test_generated_children_name_existing_parents(spark):
 def test_people_phones_unique(spark):
     people = sy.generate_people(spark, 5000, seed=3)
     assert people.select("phone").distinct().count() == 5000
+
+
+def test_clone_table_schema_keeps_columns_nullability_and_keys(spark):
+    from quarry.sources.catalog import recorded_keys
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    clone = TK.clone_table_schema(spark, base)
+    tokens = spark.read.parquet(f"{base}/tokens.parquet")
+    assert clone.count() == 0
+    assert [(f.name, f.dataType) for f in clone.schema.fields] == \
+        [(f.name, f.dataType) for f in tokens.schema.fields]
+    assert {f.name for f in clone.schema.fields if not f.nullable} == {"id", "contract", "token_id"}
+    assert recorded_keys(clone) == {"primary_key": ["id"], "unique": [["contract", "token_id"]]}
