@@ -22,13 +22,15 @@ HOT_MIN_ROWS = 100_000
 MAX_HOT_KEYS = 1000
 
 
-def hot_keys(df: DataFrame, keys: list[str], min_rows: int = HOT_MIN_ROWS,
-             max_keys: int = MAX_HOT_KEYS) -> list[tuple]:
+def hot_keys(df: DataFrame, keys: list[str], min_rows: int | None = None,
+             max_keys: int | None = None) -> list[tuple]:
     """The (at most ``max_keys``) heaviest keys holding ``min_rows`` rows or more.
 
     One pass: a map-side combined count per key, then a top-k of the keys over
     the threshold.
     """
+    min_rows = min_rows or HOT_MIN_ROWS
+    max_keys = max_keys or MAX_HOT_KEYS
     present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
     counts = df.where(present).groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
     top = counts.where(F.col("__n") >= min_rows).orderBy(F.desc("__n")).limit(max_keys).collect()
@@ -36,7 +38,7 @@ def hot_keys(df: DataFrame, keys: list[str], min_rows: int = HOT_MIN_ROWS,
 
 
 def skew_join(big: DataFrame, small: DataFrame, big_keys: list[str], small_keys: list[str],
-              how: str = "inner", min_rows: int = HOT_MIN_ROWS, max_keys: int = MAX_HOT_KEYS,
+              how: str = "inner", min_rows: int | None = None, max_keys: int | None = None,
               null_safe: list[bool] | None = None) -> DataFrame:
     """``big`` joined to ``small`` (inner or left) on big_keys == small_keys.
 

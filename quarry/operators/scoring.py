@@ -296,11 +296,10 @@ def group_mean_transform(df: DataFrame, group_cols: list[str], value_col: str,
     holding a third of the table is combined map-side instead of in one task.
     """
     means = (df.groupBy(*group_cols).agg(F.avg(nan_to_null(value_col)).alias(name)))
-    left, right = df.alias("__l"), means.alias("__r")
-    cond = reduce(lambda a, b: a & b,
-                  [F.col(f"__l.{c}").eqNullSafe(F.col(f"__r.{c}")) for c in group_cols])
-    joined = left.join(right, cond, "left")
-    return joined.select("__l.*", F.col(f"__r.{name}"))
+    side = means.select(*[F.col(c).alias(f"__m_{c}") for c in group_cols], name)
+    joined = skew_join(df, side, group_cols, [f"__m_{c}" for c in group_cols], "left",
+                       null_safe=[True] * len(group_cols))
+    return joined.select(*df.columns, name)
 
 
 def value_counts(df: DataFrame, col: str, name: str = "n") -> DataFrame:

@@ -18,3 +18,16 @@ def test_skew_join_equals_plain_join(spark):
     cols = ["id", "k", "g", "v"]
     assert sorted(map(tuple, split.select(cols).collect()), key=str) == \
         sorted(map(tuple, plain.select(cols).collect()), key=str)
+
+
+def test_ranks_with_a_hot_value_take_the_split_path(spark, monkeypatch):
+    from quarry.operators import joins
+    from quarry.operators import scoring as sc
+    monkeypatch.setattr(joins, "HOT_MIN_ROWS", 50)
+    rows = [(i, 5.0 if i % 3 == 0 else float(i), i % 2) for i in range(600)]
+    df = spark.createDataFrame(rows, "k long, v double, g int")
+    got = {r["k"]: (r["rank_asc"], r["rank_desc"]) for r in
+           sc.group_rank(df, ["g"], "v", ["k"]).collect()}
+    for k, v, g in rows:
+        same = [x for _, x, gg in rows if gg == g]
+        assert got[k] == (1 + sum(x < v for x in same), 1 + sum(x > v for x in same))
