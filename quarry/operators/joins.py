@@ -20,6 +20,24 @@ from pyspark.sql import functions as F
 HOT_MIN_ROWS = 100_000
 # Most hot keys considered; their small-side rows are broadcast.
 MAX_HOT_KEYS = 1000
+# Below this estimated size (bytes) of the big side no single key can overload
+# a task; None reads the session's skewed-partition threshold.
+SKEW_CHECK_MIN_BYTES = None
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of a plan (from file sizes and projections)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _size_floor(df: DataFrame) -> int:
+    if SKEW_CHECK_MIN_BYTES is not None:
+        return SKEW_CHECK_MIN_BYTES
+    conf = df.sparkSession.conf.get(
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "256MB")
+    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
+    text = conf.strip().lower().rstrip("b")
+    return int(float(text[:-1]) * units[text[-1]]) if text[-1] in units else int(text)
 
 
 def hot_keys(df: DataFrame, keys: list[str], min_rows: int | None = None,
@@ -52,7 +70,8 @@ def skew_join(big: DataFrame, small: DataFrame, big_keys: list[str], small_keys:
                  for a, b, ns in zip(left_cols, right_cols, null_safe)]
         return reduce(lambda x, y: x & y, parts)
 
-    hot = hot_keys(big, big_keys, min_rows, max_keys)
+    small_input = estimated_bytes(big) < _size_floor(big)
+    hot = [] if small_input else hot_keys(big, big_keys, min_rows, max_keys)
     if not hot:
         return big.join(small, cond(big_keys, small_keys), how)
     spark = big.sparkSession

@@ -13,7 +13,13 @@ def test_skew_join_equals_plain_join(spark):
                                   "sk string, sg int, v string")
     assert hot_keys(big, ["k", "g"], min_rows=400) == [("hot", 0), ("hot", 1)] or \
         set(hot_keys(big, ["k", "g"], min_rows=400)) == {("hot", 0), ("hot", 1)}
-    split = skew_join(big, small, ["k", "g"], ["sk", "sg"], "left", min_rows=400)
+    from quarry.operators import joins
+    joins.SKEW_CHECK_MIN_BYTES = 0
+    try:
+        split = skew_join(big, small, ["k", "g"], ["sk", "sg"], "left", min_rows=400)
+        assert "BroadcastHashJoin" in split._jdf.queryExecution().executedPlan().toString()
+    finally:
+        joins.SKEW_CHECK_MIN_BYTES = None
     plain = big.join(small, (F.col("k") == F.col("sk")) & (F.col("g") == F.col("sg")), "left")
     cols = ["id", "k", "g", "v"]
     assert sorted(map(tuple, split.select(cols).collect()), key=str) == \
@@ -24,6 +30,7 @@ def test_ranks_with_a_hot_value_take_the_split_path(spark, monkeypatch):
     from quarry.operators import joins
     from quarry.operators import scoring as sc
     monkeypatch.setattr(joins, "HOT_MIN_ROWS", 50)
+    monkeypatch.setattr(joins, "SKEW_CHECK_MIN_BYTES", 0)
     rows = [(i, 5.0 if i % 3 == 0 else float(i), i % 2) for i in range(600)]
     df = spark.createDataFrame(rows, "k long, v double, g int")
     got = {r["k"]: (r["rank_asc"], r["rank_desc"]) for r in
