@@ -430,3 +430,8 @@ def decode_events(spark: SparkSession, base_dir: str) -> DataFrame:
     out = lg.decode_events(logs, lg.event_layouts(spark, EVENT_LAYOUTS))
     return out.select("transactionHash", "logIndex", F.lower("address").alias("contract"),
                       "blockNumber", "event", "args")
+
+
+# The ledger a stream of every landed log builds equals one batch sync.
+STREAM_LEDGER_SQL = ('SELECT contract, transactionHash, logIndex, blockNumber, "from", "to", '
+                     'token_id FROM (' + LEDGER_SYNC_JOB_SQL + ')')
