@@ -444,3 +444,25 @@ def load_entity_rows(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     if bad:
         raise ValueError(f"lines without {len(ENTITY_COLUMNS)} fields: {bad}")
     return rows
+
+
+def _downcast_sql() -> str:
+    cols = ["T1", "PRO", *METRICS, "src_line"]
+    parts = " UNION ALL ".join(f"SELECT '{c}' AS col, CAST({c} AS DOUBLE) AS v FROM entities"
+                               for c in cols)
+    return f"""
+WITH u AS ({parts}),
+c AS (SELECT col, min(v) FILTER (WHERE NOT isnan(v)) AS lo, max(v) FILTER (WHERE NOT isnan(v)) AS hi,
+             count(*) FILTER (WHERE NOT isnan(v) AND v <> floor(v)) AS frac FROM u GROUP BY col)
+SELECT col AS "column", lo AS min_value, hi AS max_value,
+  CASE WHEN lo IS NULL THEN 'float'
+       WHEN frac > 0 THEN CASE WHEN lo > -3.4028e38 AND hi < 3.4028e38 THEN 'float' ELSE 'double' END
+       WHEN lo > -128 AND hi < 127 THEN 'byte'
+       WHEN lo > -32768 AND hi < 32767 THEN 'short'
+       WHEN lo > -2147483648 AND hi < 2147483647 THEN 'int'
+       ELSE 'long' END AS new_type
+FROM c
+"""
+
+
+DOWNCAST_NUMERIC_SQL = _downcast_sql()
