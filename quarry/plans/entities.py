@@ -466,3 +466,28 @@ FROM c
 
 
 DOWNCAST_NUMERIC_SQL = _downcast_sql()
+
+
+def _profile_sql() -> str:
+    from quarry.sources.entities import ENTITY_COLUMNS
+    cols = [*ENTITY_COLUMNS, "src_file", "src_line"]
+    floating = set(METRICS)
+    parts = []
+    for i, c in enumerate(cols):
+        value = f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END" if c in floating else c
+        num = f"CAST({value} AS DOUBLE)" if c not in ("ID1", "ID2", "IND", "src_file") \
+            else "CAST(NULL AS DOUBLE)"
+        parts.append(f"SELECT {i} AS pos, '{c}' AS col, CAST({value} AS VARCHAR) AS t, {num} AS x "
+                     f"FROM entities")
+    return f"""
+WITH u AS ({" UNION ALL ".join(parts)}),
+c AS (SELECT pos, col, count(*) FILTER (WHERE t IS NULL) AS n_null, count(DISTINCT t) AS n_distinct,
+             list_sort(list(DISTINCT struct_pack(x := x, t := t)) FILTER (WHERE t IS NOT NULL)) AS vals
+      FROM u GROUP BY pos, col)
+SELECT col AS "column", n_null, n_distinct,
+  CASE WHEN n_distinct <= 2 THEN coalesce(list_transform(vals, lambda s: s.t), []) END AS small_values
+FROM c WHERE n_null > 0 OR n_distinct <= 2
+"""
+
+
+PROFILE_COLUMNS_SQL = _profile_sql()
