@@ -144,3 +144,17 @@ LEFT JOIN geo_locations a ON a.geoname_id = n.geoname_id
 LEFT JOIN geo_locations b ON b.geoname_id = n.registered_country_geoname_id
 LEFT JOIN geo_locations c ON c.geoname_id = n.represented_country_geoname_id
 """
+
+
+GEOIP_LOAD_SQL = """
+WITH n AS (SELECT network, geoname_id, contains(network, ':') AS v6,
+             CAST(split_part(network, '/', 2) AS INTEGER) AS prefix,
+             string_split(split_part(network, '/', 1), '.') AS o FROM geo_networks),
+v AS (SELECT *, CASE WHEN NOT v6 THEN CAST(o[1] AS BIGINT) * 16777216 + CAST(o[2] AS BIGINT) * 65536
+                      + CAST(o[3] AS BIGINT) * 256 + CAST(o[4] AS BIGINT) END AS ip,
+             CAST(pow(2, 32 - prefix) AS BIGINT) AS size FROM n)
+SELECT v.network, CASE WHEN v6 THEN 6 ELSE 4 END AS family, prefix,
+  CASE WHEN NOT v6 THEN ip - ip % size END AS v4_lo,
+  CASE WHEN NOT v6 THEN ip - ip % size + size - 1 END AS v4_hi, l.country_iso_code
+FROM v LEFT JOIN geo_locations l ON l.geoname_id = v.geoname_id
+"""
