@@ -70,15 +70,15 @@ def license_spans(docs: DataFrame, phrases: dict[str, str] | None = None,
              .groupBy("doc_id", "template", "label", "exact", "runs",
                       (F.col("pos") - F.col("tpos")).alias("diagonal"))
              .agg(F.countDistinct("tpos").alias("votes")))
-    exact = votes.where(F.col("exact") & (F.col("votes") == F.col("runs")))
     near = Window.partitionBy("doc_id", "template").orderBy("diagonal")
-    opens = F.when(F.col("diagonal") - F.lag("diagonal").over(near) <= MAX_SHIFT, 0).otherwise(1)
-    merged = (votes.where(~F.col("exact")).withColumn("opens", opens)
-              .withColumn("copy", F.sum("opens").over(near))
+    shift = F.col("diagonal") - F.lag("diagonal").over(near)
+    opens = F.when(~F.col("exact") & (shift <= MAX_SHIFT), 0).otherwise(1)
+    needed = F.when(F.col("exact"), F.col("runs")).otherwise(MIN_COVERAGE * F.col("runs"))
+    copies = (votes.withColumn("opens", opens).withColumn("copy", F.sum("opens").over(near))
               .groupBy("doc_id", "template", "label", "exact", "runs", "copy")
               .agg(F.min("diagonal").alias("diagonal"), F.sum("votes").alias("votes"))
-              .where(F.col("votes") >= MIN_COVERAGE * F.col("runs")))
-    return exact.unionByName(merged.drop("copy")).select(
+              .where(F.col("votes") >= needed))
+    return copies.select(
         "doc_id", "label", "exact", F.greatest("diagonal", F.lit(0)).cast("long").alias("first_word"),
         F.least(F.col("votes") / F.col("runs"), F.lit(1.0)).alias("coverage"))
 
