@@ -20,6 +20,7 @@ from html.parser import HTMLParser
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
 
 from quarry.session import materialize
 from quarry.sources.tables import read_table
@@ -93,7 +94,9 @@ def page_blocks(html: str | None) -> list[tuple[str, bool, str]]:
     return parser.blocks
 
 
-@F.pandas_udf("array<struct<branch:string,article:boolean,text:string>>")
+@F.pandas_udf(ArrayType(StructType([StructField("branch", StringType()),
+                                    StructField("article", BooleanType()),
+                                    StructField("text", StringType())])))
 def _split(pages: Iterator[pd.Series]) -> Iterator[pd.Series]:
     for batch in pages:
         yield pd.Series([[{"branch": b, "article": a, "text": t} for b, a, t in page_blocks(page)]

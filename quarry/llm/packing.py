@@ -9,7 +9,9 @@ split only where a sequence ends, and only the very last sequence has room left.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -23,7 +25,8 @@ from quarry.sources.tables import read_table
 LENGTH = 4096
 END = 2                   # token id after each document
 BATCH_CHARS = 1 << 22     # characters of the texts turned into ids at a time
-KNOWN_WORDS = 800_000     # words whose ids a task remembers before it starts anew
+KNOWN_WORDS = 800_000     # words whose ids a worker remembers before it starts anew
+_STOP = re.compile(rb"(?<=[a-z])([.,])(?= )")   # after a letter and before a space
 
 
 def _batches(texts: list[str]) -> Iterator[list[str]]:
@@ -38,27 +41,42 @@ def _batches(texts: list[str]) -> Iterator[list[str]]:
         yield batch
 
 
-def _encoder(vocabulary: str, end: int) -> Callable:
-    """Task function: (doc_id, text) to its ids, with its start within the task.
+@lru_cache(maxsize=1)
+def _tokenizer(vocabulary: str) -> tuple:
+    """The tokenizer and the ids of words met so far, kept while the worker lives."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"   # Spark runs a task per core
+    from tokenizers import Tokenizer
+    return Tokenizer.from_str(vocabulary), {}
+
+
+def _words(text: str) -> list[bytes]:
+    """Parts of a text that the tokenizer codes on their own, in order.
 
-    The tokenizer drops white space and never joins across it, so every distinct
-    word is encoded once and its ids are remembered.
+    It lower-cases, drops white space and never joins letters with a comma or full
+    stop, so these words come in fewer forms. Texts that may name a special token
+    keep their letters.
     """
+    data = text.encode("utf-8", "replace")
+    if b"<|" not in data:
+        data = data.lower()
+    return _STOP.sub(rb" \1", data.replace(b"\n", b" ")).split(b" ")
+
+
+def _encoder(vocabulary: str, end: int) -> Callable:
+    """Task function: (doc_id, text) to its ids, with its start within the task."""
     def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"   # Spark runs a task per core
-        from tokenizers import Tokenizer
-        tokenizer = Tokenizer.from_str(vocabulary)
-        task, begin, known = TaskContext.get().partitionId(), 0, {}
+        tokenizer, known = _tokenizer(vocabulary)
+        task, begin = TaskContext.get().partitionId(), 0
         closing = np.array([end], "<u4").tobytes()
         for frame in frames:
             done = 0
             for texts in _batches([t or "" for t in frame["text"]]):
                 if len(known) > KNOWN_WORDS:
-                    known = {}
-                parts = [text.replace("\n", " ").split(" ") for text in texts]
+                    known.clear()
+                parts = [_words(text) for text in texts]
                 new = [w for w in {w for words in parts for w in words} if w not in known]
                 for word, coded in zip(new, tokenizer.encode_batch_fast(
-                        new, add_special_tokens=False)):
+                        [w.decode() for w in new], add_special_tokens=False)):
                     known[word] = np.array(coded.ids, "<u4").tobytes()
                 ids = [b"".join([*map(known.__getitem__, words), closing]) for words in parts]
                 counts = np.array([len(x) // 4 for x in ids], "int64")

@@ -15,6 +15,7 @@ import ahocorasick
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from quarry.sources.tables import read_table
 
@@ -91,7 +92,9 @@ def find_spans(text: str, anchors: ahocorasick.Automaton) -> list[tuple[int, str
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[1])))
 
 
-@F.pandas_udf("array<struct<kind:string,start:int,end:int>>")
+@F.pandas_udf(ArrayType(StructType([StructField("kind", StringType()),
+                                    StructField("start", IntegerType()),
+                                    StructField("end", IntegerType())])))
 def personal_spans(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
     """The spans of each text, in code points, end exclusive; none for null."""
     anchors = _automaton()
@@ -100,7 +103,7 @@ def personal_spans(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
                          for t in batch], dtype=object)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def redacted(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
     """Each text with its spans replaced by the name of their kind, e.g. [EMAIL].
 
