@@ -20,6 +20,12 @@ def _on(left: str, right: str, keys: list[str]) -> Column:
                                        for k in keys])
 
 
+def _same(left: str, right: str, keys: list[str]) -> Column:
+    """Equal keys, where null equals null."""
+    return reduce(lambda a, b: a & b, [F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}"))
+                                       for k in keys])
+
+
 def next_ids(rows: DataFrame, existing: DataFrame, order_cols: list[str], id_col: str = "id"
              ) -> DataFrame:
     """Give ``rows`` new ids above every id in ``existing``: max + dense position.
@@ -49,16 +55,17 @@ def upsert(target: DataFrame, source: DataFrame, keys: list[str], set_cols: list
            id_col: str = "id") -> DataFrame:
     """Insert new keys; for existing keys overwrite only ``set_cols``.
 
-    A supplied null overwrites. Duplicate source keys fail the job. New rows get
+    A supplied null overwrites. Null keys match null keys, so a second run adds
+    nothing. Duplicate source keys fail the job. New rows get
     fresh ids and nulls in the columns the source does not carry.
     """
     src = unique_source(source, keys)
     src_flag = src.withColumn("__in", F.lit(True))
-    matched = target.alias("t").join(src_flag.alias("s"), _on("t", "s", keys), "left")
+    matched = target.alias("t").join(src_flag.alias("s"), _same("t", "s", keys), "left")
     kept = matched.select(*[
         (F.when(F.col("s.__in"), F.col(f"s.{c}")).otherwise(F.col(f"t.{c}"))
          if c in set_cols else F.col(f"t.{c}")).alias(c) for c in target.columns])
-    fresh = src.alias("s").join(target.alias("t"), _on("s", "t", keys), "left_anti")
+    fresh = src.alias("s").join(target.alias("t"), _same("s", "t", keys), "left_anti")
     fresh = fresh.select(*[F.col(c) if c in src.columns else
                            F.lit(None).cast(target.schema[c].dataType).alias(c)
                            for c in target.columns if c != id_col])

@@ -167,20 +167,31 @@ def account_balances(logs: DataFrame, transfer_topic: str) -> DataFrame:
     picked = dedupe_logs(logs.where((F.size(t) == 3)
                                     & (F.lower(topic(t, 0)) == transfer_topic.lower())))
     amount = hex_to_decimal("data")
+    to, source = word_to_address(topic(t, 2)), word_to_address(topic(t, 1))
+
+    def leg(account: Column, sign: int) -> Column:
+        return F.struct(account.alias("account"), F.lit(sign).alias("sign"))
+    # A transfer to oneself is one log of one account and moves nothing.
     legs = picked.select(
         F.lower("address").alias("contract"), amount.alias("amount"),
-        F.array(F.struct(word_to_address(topic(t, 2)).alias("account"), F.lit(1).alias("sign")),
-                F.struct(word_to_address(topic(t, 1)).alias("account"), F.lit(-1).alias("sign"))
-                ).alias("__legs"))
+        F.when(to == source, F.array(leg(to, 0))).otherwise(
+            F.array(leg(to, 1), leg(source, -1))).alias("__legs"))
     legs = legs.select("contract", "amount", F.inline("__legs")) \
         .where(F.col("account") != ZERO_ADDRESS)
     # decimal(38,0) holds values below 10^38 exactly; larger amounts decode to null.
     ok = F.col("amount").isNotNull()
-    signed = F.when(ok, F.col("amount") * F.col("sign"))
-    return legs.groupBy("contract", "account").agg(
-        F.coalesce(F.try_sum(signed), F.lit(0)).cast("decimal(38,0)").alias("balance"),
-        F.count(F.lit(1)).alias("n_logs"),
-        F.count_if(~ok).alias("skipped"))
+    # High and low digits are summed apart, so no sum overflows on the way.
+    half = F.lit("1" + "0" * 20).cast("decimal(21,0)")
+    low = F.when(ok, (F.col("amount") % half) * F.col("sign")).otherwise(0)
+    high = F.when(ok, F.expr("amount div CAST(1e20 AS DECIMAL(21,0))") * F.col("sign")).otherwise(0)
+    sums = legs.groupBy("contract", "account").agg(
+        F.sum(high.cast("decimal(20,0)")).alias("high"), F.sum(low.cast("decimal(22,0)")).alias("low"),
+        F.count(F.lit(1)).alias("n_logs"), F.count_if(~ok).alias("skipped"))
+    # Carry the low sum over before joining; a balance beyond 38 digits is null.
+    top = F.col("high").cast("decimal(38,0)") + F.expr("low div CAST(1e20 AS DECIMAL(21,0))")
+    balance = F.try_add(F.try_multiply(top.cast("decimal(38,0)"), half), F.col("low") % half)
+    return sums.select("contract", "account", balance.try_cast("decimal(38,0)").alias("balance"),
+                       "n_logs", "skipped")
 
 
 def account_activity(logs: DataFrame, account: str) -> DataFrame:
@@ -203,24 +214,22 @@ def account_activity(logs: DataFrame, account: str) -> DataFrame:
 
 
 def block_at_time(blocks: DataFrame, time_col: str = "ts") -> DataFrame:
-    """For each day, the last block whose time is at or before its midnight.
+    """For each day, the greatest block whose time is at or before its midnight.
 
-    The answer for day d is the greatest block of any earlier day, carried
-    forward: one small aggregate per day, then a running max over days.
+    One small aggregate per day, then a running maximum over days. A block at
+    exactly midnight counts for the day that begins with it.
     """
-    day = F.to_date(F.col(time_col))
+    day = F.to_date(F.col(time_col) - F.expr("INTERVAL 1 MICROSECOND"))
     per_day = blocks.groupBy(day.alias("block_day")).agg(
-        F.max_by("blockNumber", F.struct(time_col, "blockNumber")).alias("last_block"),
-        F.max(time_col).alias("last_time"))
+        F.max(F.struct("blockNumber", time_col)).alias("last"))
     bounds = per_day.agg(F.min("block_day").alias("lo"), F.max("block_day").alias("hi"))
     days = bounds.select(F.explode(F.sequence(F.date_add("lo", 1), F.date_add("hi", 1)))
                          .alias("day"))
     joined = days.join(per_day, F.col("block_day") == F.date_sub("day", 1), "left")
     upto = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     # The days table has one row per calendar day: small enough for one window.
-    carried = joined.select("day", F.last("last_block", ignorenulls=True).over(upto)
-                            .alias("block"), F.last("last_time", ignorenulls=True).over(upto)
-                            .alias("block_time"))
+    carried = joined.select("day", F.max("last").over(upto).alias("last")).select(
+        "day", F.col("last.blockNumber").alias("block"), F.col(f"last.{time_col}").alias("block_time"))
     return carried.withColumn("midnight", F.to_timestamp("day"))
 
 

@@ -41,7 +41,9 @@ def archive_lines(records: DataFrame, payload_col: str = "payload", min_level: i
     skipped = parsed.where(~complete).select(*keep, F.lit("unparseable").alias("reason"))
     created = F.col("r.created")
     secs = F.floor(created).cast("long")
-    millis = F.floor((created - F.floor(created)) * 1000).cast("int")
+    # As decimals: the binary fraction of .488 lies just below it.
+    exact = created.cast("decimal(20,6)")
+    millis = F.floor((exact - F.floor(exact)) * 1000).cast("int")
     lineno = F.col("r.lineno").cast("string")
     padded = F.when(F.length(lineno) >= 3, lineno).otherwise(F.lpad(lineno, 3, " "))
     line = F.concat(F.lit("["), epoch_text(secs, millis=millis), F.lit(" "), F.col("r.module"),

@@ -26,7 +26,10 @@ def _is_floating(dt: T.DataType) -> bool:
 
 def _clean(df: DataFrame, name: str):
     c = F.col(name)
-    return F.when(F.isnan(c), F.lit(None)).otherwise(c) if _is_floating(df.schema[name].dataType) else c
+    if not _is_floating(df.schema[name].dataType):
+        return c
+    # Adding zero turns -0.0 into 0.0, which equals it but differs as text.
+    return F.when(~F.isnan(c), c + F.lit(0.0).cast(df.schema[name].dataType))
 
 
 def numeric_columns(df: DataFrame) -> list[str]:

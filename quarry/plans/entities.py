@@ -48,6 +48,11 @@ def relation_average(spark: SparkSession, base_dir: str,
         .select(*ROW_KEY, "ID1", "T1", *[f"rel_{m}" for m in metrics])
 
 
+def relation_average_all_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean of all fifty metrics over the rows named in a row's relation list."""
+    return relation_average(spark, base_dir, METRICS)
+
+
 _RELATED_CTE = """
 WITH e AS (SELECT *, CASE WHEN isnan(F11) THEN NULL ELSE F11 END AS f11c,
                      CASE WHEN isnan(D22A) THEN NULL ELSE D22A END AS d22ac,
@@ -297,6 +302,12 @@ def describe_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     return prof.describe_table(entities(spark, base_dir, METRICS), METRICS)
 
 
+def describe_all_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The same statistics for every numeric column: year, code and line number too."""
+    columns = [*METRICS, "T1", "PRO", "src_line"]
+    return prof.describe_table(entities(spark, base_dir, columns), columns)
+
+
 def missing_metric_rows(spark: SparkSession, base_dir: str,
                         metrics: tuple[str, ...] = ("F11", "D22A", "M11")) -> DataFrame:
     """Rows missing any of the metrics (NaN is missing), with the gaps filled by 0."""
@@ -397,7 +408,7 @@ def entity_csv_export(spark: SparkSession, base_dir: str, out_dir: str | None =
     ent = entities(spark, base_dir)
     kept = sc.drop_retired(ent, read_table(spark, base_dir, "retired"))
     write_csv(kept.select(*ENTITY_COLUMNS, "src_file", "src_line"), out_dir,
-              partition_col="src_file", order_cols=["src_line"])
+              partition_col="src_file", order_cols=["src_line"], leave_out=["src_line"])
     back = spark.read.option("header", True).csv(out_dir)
     return back.groupBy("src_file").agg(F.count(F.lit(1)).alias("n_rows"))
 

@@ -181,9 +181,10 @@ WITH l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY transactionH
 a AS (SELECT lower(address) AS contract, topics, {_AMOUNT_SQL} AS approx, data FROM l),
 b AS (SELECT contract, topics, approx IS NOT NULL AND approx < 1e38 AS ok,
         CASE WHEN approx IS NOT NULL AND approx < 1e38 THEN {_AMOUNT_EXACT_SQL} END AS amount FROM a),
-legs AS (SELECT contract, '0x' || lower(right(topics[3], 40)) AS account, amount AS delta, ok FROM b
+p AS (SELECT *, lower(right(topics[3], 40)) AS t, lower(right(topics[2], 40)) AS f FROM b),
+legs AS (SELECT contract, '0x' || t AS account, CASE WHEN t = f THEN 0 ELSE amount END AS delta, ok FROM p
          UNION ALL
-         SELECT contract, '0x' || lower(right(topics[2], 40)), -amount, ok FROM b)
+         SELECT contract, '0x' || f, -amount, ok FROM p WHERE t <> f)
 SELECT contract, account, CAST(coalesce(sum(CASE WHEN ok THEN delta END), 0) AS DECIMAL(38,0)) AS balance,
        count(*) AS n_logs, count(*) FILTER (WHERE NOT ok) AS skipped
 FROM legs WHERE account <> '{ZERO_ADDRESS}' GROUP BY contract, account
@@ -393,13 +394,9 @@ FROM fresh
 
 
 def block_at_time(spark: SparkSession, base_dir: str) -> DataFrame:
-    """For each day, the last block at or before its midnight.
-
-    The landed logs carry no block timestamp; a block's time is taken as the
-    earliest landing time of its logs.
-    """
-    logs = read_table(spark, base_dir, "raw_logs", ["blockNumber", "ingested_at"])
-    blocks = logs.groupBy("blockNumber").agg(F.min("ingested_at").alias("ts"))
+    """For each day, the last block at or before its midnight."""
+    blocks = read_table(spark, base_dir, "blocks").select(
+        F.col("number").alias("blockNumber"), F.col("mined_at").alias("ts"))
     return lg.block_at_time(blocks, "ts").select("day", "block", "block_time")
 
 

@@ -44,11 +44,11 @@ k AS (SELECT t.*, lower(t.contract) AS c FROM tokens t),
 upd AS (SELECT k.id, k.contract, k.token_id,
           CASE WHEN co.contract IS NOT NULL THEN co.owner ELSE k.owner END AS owner,
           k.name, k."class", k."type", k.status, k.total_reward
-        FROM k LEFT JOIN co ON co.contract = k.c AND co.token_id = k.token_id),
+        FROM k LEFT JOIN co ON co.contract = k.c AND co.token_id IS NOT DISTINCT FROM k.token_id),
 ins AS (SELECT (SELECT max(id) FROM tokens) + row_number() OVER (ORDER BY co.contract, co.token_id) AS id,
           co.contract, co.token_id, co.owner, NULL::VARCHAR AS name, NULL::VARCHAR AS "class",
           NULL::VARCHAR AS "type", NULL::VARCHAR AS status, NULL::DOUBLE AS total_reward
-        FROM co WHERE NOT EXISTS (SELECT 1 FROM k WHERE k.c = co.contract AND k.token_id = co.token_id))
+        FROM co WHERE NOT EXISTS (SELECT 1 FROM k WHERE k.c = co.contract AND k.token_id IS NOT DISTINCT FROM co.token_id))
 SELECT * FROM upd UNION ALL SELECT * FROM ins
 """
 
@@ -130,7 +130,7 @@ def clone_table_schema(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def get_or_create_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Match fetched tokens to the token table; create the missing ones."""
+    """Match fetched tokens to the token table; write the next table with the missing ones."""
     tokens = read_table(spark, base_dir, "tokens")
     cands = (read_table(spark, base_dir, "token_metadata")
              .select(F.lower("contract").alias("contract"), "token_id").distinct())
@@ -143,7 +143,7 @@ def get_or_create_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     inserts = result.where("created").select(
         *[F.col(c) if c in ("id", "contract", "token_id")
           else F.lit(None).cast(tokens.schema[c].dataType).alias(c) for c in tokens.columns])
-    inserts.write.parquet(output_dir(spark, "token_inserts"))
+    tokens.unionByName(inserts).write.parquet(output_dir(spark, "tokens_created"))
     return result.select(*TOKEN_KEY, "id", "created")
 
 

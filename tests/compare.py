@@ -12,7 +12,7 @@ import duckdb
 TABLES = ["entities", "retired", "raw_logs", "transfers", "tokens", "token_metadata",
           "detections", "stakes", "geo_locations", "geo_networks", "ip_lines", "log_records",
           "customer", "orders", "lineitem", "part", "nation", "region", "supplier", "pages",
-          "documents"]
+          "documents", "hour_status", "blocks"]
 
 
 def data_dir(sf: str) -> str:
