@@ -485,7 +485,8 @@ def _profile_sql() -> str:
     floating = set(METRICS)
     parts = []
     for i, c in enumerate(cols):
-        value = f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END" if c in floating else c
+        # Adding zero turns -0.0 into the 0.0 that it equals.
+        value = f"CASE WHEN isnan({c}) THEN NULL WHEN {c} = 0 THEN 0 ELSE {c} END" if c in floating else c
         num = f"CAST({value} AS DOUBLE)" if c not in ("ID1", "ID2", "IND", "src_file") \
             else "CAST(NULL AS DOUBLE)"
         parts.append(f"SELECT {i} AS pos, '{c}' AS col, CAST({value} AS VARCHAR) AS t, {num} AS x "
