@@ -24,19 +24,23 @@ def _small_star(links: DataFrame) -> DataFrame:
     return moved.unionByName(least.select("high", F.col("root").alias("low"))).distinct()
 
 
+def _settled(links: DataFrame) -> bool:
+    """Whether every node has one smaller neighbour at most, and that one has none."""
+    ends = links.select(F.col("high").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+        links.select(F.col("low").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+    most = ends.groupBy("node").agg((F.sum("up") + F.max("down")).alias("n")).agg(F.max("n")).first()[0]
+    return most is None or most == 1
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, root) for every node of ``links`` (a, b) but the roots themselves.
 
-    ``root`` is the smallest node reachable. Each round roughly halves the depth
-    of the trees, and its result is written to shared storage before the next.
+    ``links`` is stored: it is read more than once. ``root`` is the smallest node
+    reachable. Each round roughly halves the depth of the trees, and its result is
+    written to shared storage before the next.
     """
     links = links.where(F.col("a") != F.col("b")).select(
         F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct()
-    before = None
-    while True:
+    while not _settled(links):
         links = materialize(_small_star(_large_star(links)), "links")
-        now = links.agg(F.count(F.lit(1)), F.sum(
-            F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
-        if now == before:
-            return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
-        before = now
+    return links.select(F.col("high").alias("node"), F.col("low").alias("root"))

@@ -95,12 +95,15 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("y"))
     both = F.size(F.array_intersect("x", "y"))
     return (pairs.join(left, "a").join(right, "b")
-            .where(100 * both >= percent * (F.size("x") + F.size("y") - both)).select("a", "b"))
+            .where(100 * both >= percent * (F.size("x") + F.size("y") - both)).select(*pairs.columns))
 
 
 def _rare_pairs(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs of different groups that could still be similar, from ``apart`` (id, root).
 
+    Returns a, b and their groups, a_root and b_root. Only members of different groups
+    are paired: the groups that share a shingle are paired first.
+
     Sets x and y that reach the similarity share ``least`` shingles. In one order of
     all shingles, rare ones first, they then share one among the first |x| - least + 1
     of x and |y| - least + 1 of y.
@@ -110,16 +113,19 @@ def _rare_pairs(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     often = each.groupBy("s").agg(F.count(F.lit(1)).alias("df"))
     order = Window.partitionBy("id").orderBy("df", "s")
     # No partner is smaller than this share of a set, which bounds the places needed.
-    first = (each.join(often, "s").withColumn("place", F.row_number().over(order) - 1)
-             .where((F.col("df") > 1) & (100 * F.col("place") <= (100 - percent) * F.col("n"))))
-    x = first.select("s", *[F.col(c).alias(f"x_{c}") for c in ("id", "root", "n", "place")])
-    y = first.select("s", *[F.col(c).alias(f"y_{c}") for c in ("id", "root", "n", "place")])
-    least = F.ceil((F.col("x_n") + F.col("y_n")) * percent / (100 + percent) - 1e-6)
-    return (x.join(y, "s")
-            .where((F.col("x_id") < F.col("y_id")) & (F.col("x_root") != F.col("y_root"))
-                   & (F.col("x_place") <= F.col("x_n") - least)
-                   & (F.col("y_place") <= F.col("y_n") - least))
-            .select(F.col("x_id").alias("a"), F.col("y_id").alias("b")).distinct())
+    first = materialize(
+        each.join(often, "s").withColumn("place", F.row_number().over(order) - 1)
+        .where((F.col("df") > 1) & (100 * F.col("place") <= (100 - percent) * F.col("n")))
+        .select("s", "id", "root", "n", "place"), "rare")
+    groups = first.select("s", "root").distinct()
+    meet = groups.withColumnRenamed("root", "a_root").join(
+        groups.withColumnRenamed("root", "b_root"), "s").where("a_root < b_root")
+    x, y = (first.select("s", F.col("root").alias(f"{k}_root"), F.col("id").alias(k),
+                         F.col("n").alias(f"{k}_n"), F.col("place").alias(f"{k}_place")) for k in "ab")
+    least = F.ceil((F.col("a_n") + F.col("b_n")) * percent / (100 + percent) - 1e-6)
+    return (meet.join(x, ["s", "a_root"]).join(y, ["s", "b_root"])
+            .where((F.col("a_place") <= F.col("a_n") - least) & (F.col("b_place") <= F.col("b_n") - least))
+            .select("a", "b", "a_root", "b_root").distinct())
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -154,12 +160,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         "id", "band", F.coalesce("root", "id").alias("root"))
     mixed = rooted.groupBy("band").agg(F.min("root").alias("r"), F.max("root").alias("t")).where("r != t")
     apart = materialize(rooted.join(mixed, "band", "left_semi").select("id", "root").distinct(), "apart")
-    more = _confirmed(_rare_pairs(apart, sets, percent), sets, percent)
-    roots = connected_components(links.unionByName(more))
-
-    ends = classes.select("same", "n_shingles", "id").join(
-        roots, F.col("id") == F.col("node"), "left").select(
-        "same", "n_shingles", F.coalesce("root", "id").alias("component"))
+    more = materialize(_confirmed(_rare_pairs(apart, sets, percent), sets, percent), "missed")
+    # What these links join are whole groups, so only the groups' roots take part.
+    joined = connected_components(more.select(F.col("a_root").alias("a"), F.col("b_root").alias("b"))) \
+        .select(F.col("node").alias("first_root"), F.col("root").alias("last_root"))
+
+    ends = (classes.select("same", "n_shingles", "id")
+            .join(roots, F.col("id") == F.col("node"), "left")
+            .withColumn("first_root", F.coalesce("root", "id")).join(joined, "first_root", "left")
+            .select("same", "n_shingles", F.coalesce("last_root", "first_root").alias("component")))
     return known.join(ends, ["same", "n_shingles"], "left").select(
         "doc_id", "n_shingles",
         F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id")).alias("component_id"))
