@@ -74,7 +74,7 @@ def _encoder(vocabulary: str, end: int) -> Callable:
                 if len(known) > KNOWN_WORDS:
                     known.clear()
                 parts = [_words(text) for text in texts]
-                new = [w for w in {w for words in parts for w in words} if w not in known]
+                new = list(set().union(*parts).difference(known))
                 for word, coded in zip(new, tokenizer.encode_batch_fast(
                         [w.decode() for w in new], add_special_tokens=False)):
                     known[word] = np.array(coded.ids, "<u4").tobytes()

@@ -78,7 +78,8 @@ def shingle_sets(texts: list[str | None], size: int) -> Iterator[list[np.ndarray
         sets = []
         for a, b in zip(bounds[:-1], bounds[1:]):
             if b - a >= size:
-                sets.append(np.unique(runs[a:b - size + 1]))
+                own = np.sort(runs[a:b - size + 1])     # np.unique hashes, which takes longer
+                sets.append(own[np.diff(own, prepend=~own[:1]) != 0])
             else:
                 short = np.array([b - a], "u8")[:b - a]
                 for k in range(a, b):
