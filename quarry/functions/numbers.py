@@ -25,8 +25,14 @@ def round_half_up(c, places: int = 0, result_type: str | None = None) -> Column:
 
 
 def decimal_product(a, b, result_type: str = "decimal(30,0)") -> Column:
-    """Multiply as decimals and round half up to an integer."""
-    return F.round(decimal_text(a) * _col(b).cast("decimal(18,0)"), 0).cast(result_type)
+    """Multiply as decimals and round half up to an integer.
+
+    Whole part and fraction are multiplied apart, so neither product loses digits.
+    """
+    value, times = decimal_text(a), _col(b).cast("decimal(18,0)")
+    whole = F.when(value < 0, F.ceil(value)).otherwise(F.floor(value)).cast("decimal(20,0)")
+    part = (value - whole).cast("decimal(18,18)")
+    return (whole * times + F.round(part * times, 0)).cast(result_type)
 
 
 def compact_number(c, places: int = 1) -> Column:

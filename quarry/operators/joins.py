@@ -1,11 +1,7 @@
-"""Joins that stay balanced when one key holds a large share of the rows.
+"""Joins to lookup tables, on keys of which one may hold a third of all rows.
 
-A many-to-one join shuffles both sides by key, so a key holding a third of
-the big side lands in one task. Here the heaviest keys are found first (a
-map-side combined count and a bounded top-k), the big side's rows for those
-keys are joined to a broadcast of the small side's matching rows (at most a
-few rows per hot key, so its size is bounded), and only the remaining rows
-take the shuffled join.
+Spark splits the partitions of such keys at run time (``spark.sql.adaptive.skewJoin``),
+null keys included, and broadcasts the lookup table only where its measured size allows.
 """
 
 from __future__ import annotations
@@ -15,73 +11,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot when it holds at least this many rows of the big side: more
-# than one task should take (small inputs never split).
-HOT_MIN_ROWS = 100_000
-# Most hot keys considered; their small-side rows are broadcast.
-MAX_HOT_KEYS = 1000
-# Below this estimated size (bytes) of the big side no single key can overload
-# a task; None reads the session's skewed-partition threshold.
-SKEW_CHECK_MIN_BYTES = None
 
-
-def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of a plan (from file sizes and projections)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def _size_floor(df: DataFrame) -> int:
-    if SKEW_CHECK_MIN_BYTES is not None:
-        return SKEW_CHECK_MIN_BYTES
-    conf = df.sparkSession.conf.get(
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "256MB")
-    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
-    text = conf.strip().lower().rstrip("b")
-    return int(float(text[:-1]) * units[text[-1]]) if text[-1] in units else int(text)
-
-
-def hot_keys(df: DataFrame, keys: list[str], min_rows: int | None = None,
-             max_keys: int | None = None) -> list[tuple]:
-    """The (at most ``max_keys``) heaviest keys holding ``min_rows`` rows or more.
-
-    One pass: a map-side combined count per key, then a top-k of the keys over
-    the threshold.
-    """
-    min_rows = min_rows or HOT_MIN_ROWS
-    max_keys = max_keys or MAX_HOT_KEYS
-    present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-    counts = df.where(present).groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
-    top = counts.where(F.col("__n") >= min_rows).orderBy(F.desc("__n")).limit(max_keys).collect()
-    return [tuple(r[k] for k in keys) for r in top]
-
-
-def skew_join(big: DataFrame, small: DataFrame, big_keys: list[str], small_keys: list[str],
-              how: str = "inner", min_rows: int | None = None, max_keys: int | None = None,
-              null_safe: list[bool] | None = None) -> DataFrame:
-    """``big`` joined to ``small`` (inner or left) on big_keys == small_keys.
-
-    The small side should hold few rows per key (a lookup table); its rows for
-    hot keys are broadcast. ``null_safe`` marks key pairs compared with <=>.
-    """
-    null_safe = null_safe or [False] * len(big_keys)
-
-    def cond(left_cols, right_cols):
-        parts = [(F.col(a).eqNullSafe(F.col(b)) if ns else F.col(a) == F.col(b))
-                 for a, b, ns in zip(left_cols, right_cols, null_safe)]
-        return reduce(lambda x, y: x & y, parts)
-
-    small_input = estimated_bytes(big) < _size_floor(big)
-    hot = [] if small_input else hot_keys(big, big_keys, min_rows, max_keys)
-    if not hot:
-        return big.join(small, cond(big_keys, small_keys), how)
-    spark = big.sparkSession
-    schema = ", ".join(f"__h{i} {big.schema[k].dataType.simpleString()}"
-                       for i, k in enumerate(big_keys))
-    marks = F.broadcast(spark.createDataFrame(hot, schema))
-    hot_names = [f"__h{i}" for i in range(len(big_keys))]
-    big_hot = big.join(marks, cond(big_keys, hot_names), "left_semi")
-    big_cold = big.join(marks, cond(big_keys, hot_names), "left_anti")
-    small_hot = small.join(marks, cond(small_keys, hot_names), "left_semi")
-    joined_hot = big_hot.join(F.broadcast(small_hot), cond(big_keys, small_keys), how)
-    joined_cold = big_cold.join(small, cond(big_keys, small_keys), how)
-    return joined_hot.unionByName(joined_cold)
+def join_on(big: DataFrame, small: DataFrame, big_keys: list[str], small_keys: list[str],
+            how: str = "inner", null_safe: list[bool] | None = None) -> DataFrame:
+    """``big`` joined to ``small`` on big_keys == small_keys; ``null_safe`` marks key
+    pairs compared with <=>."""
+    parts = [F.col(a).eqNullSafe(F.col(b)) if safe else F.col(a) == F.col(b)
+             for a, b, safe in zip(big_keys, small_keys, null_safe or [False] * len(big_keys))]
+    return big.join(small, reduce(lambda x, y: x & y, parts), how)

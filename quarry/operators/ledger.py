@@ -8,6 +8,9 @@ or account holding a third of the events does not pile up in one task.
 
 from __future__ import annotations
 
+from xml.etree import ElementTree
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -233,6 +236,23 @@ def block_at_time(blocks: DataFrame, time_col: str = "ts") -> DataFrame:
     return carried.withColumn("midnight", F.to_timestamp("day"))
 
 
+def _svg_texts():
+    """Contents of every text element, nested ones joined; null for malformed XML."""
+    @F.pandas_udf("array<string>")
+    def texts(images: pd.Series) -> pd.Series:
+        out = []
+        for image in images:
+            try:
+                found = None if image is None else [
+                    "".join(e.itertext()) for e in ElementTree.fromstring(image).iter()
+                    if e.tag.rpartition("}")[2] == "text"]
+            except (ElementTree.ParseError, ValueError):
+                found = None
+            out.append(found)
+        return pd.Series(out, dtype=object)
+    return texts
+
+
 METADATA_PREFIX = "data:application/json;base64,"
 
 
@@ -241,7 +261,7 @@ def decode_token_metadata(meta: DataFrame, uri_col: str = "uri") -> DataFrame:
 
     ``ok`` is true when the uri is a base64 JSON data URI whose payload is a
     JSON object. ``texts`` lists the SVG ``<text>`` contents in document order;
-    null when the image is missing or is not an SVG data URI.
+    null when the image is missing, malformed or not an SVG data URI.
     """
     uri = F.col(uri_col)
     body = F.substring(uri, len(METADATA_PREFIX) + 1, 1 << 30)
@@ -252,10 +272,10 @@ def decode_token_metadata(meta: DataFrame, uri_col: str = "uri") -> DataFrame:
     ok = F.coalesce(uri.startswith(METADATA_PREFIX), F.lit(False)) & raw.isNotNull() & is_object
     image = F.try_variant_get(doc, "$.image", "string")
     svg_bytes = F.try_to_binary(F.substring_index(image, ",", -1), F.lit("base64"))
-    svg = svg_bytes.cast("string")
+    svg = F.try_validate_utf8(svg_bytes.cast("string"))
     is_svg = F.coalesce(image.startswith("data:image/svg+xml"), F.lit(False)) & svg.isNotNull() \
         & F.coalesce(svg.contains("<svg"), F.lit(False))
-    texts = F.when(is_svg, F.xpath(svg, F.lit("//*[local-name()='text']/text()")))
+    texts = F.when(is_svg, _svg_texts()(svg))
     return meta.select(
         "*", ok.alias("ok"),
         F.when(ok, F.try_variant_get(doc, "$.name", "string")).alias("meta_name"),

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from quarry.functions.ip import block_size, block_text, long_to_ipv4, mask_halves, \
     parse_address, parse_block, parse_ipv4_block
 from quarry.operators.intervals import union_intervals
-from quarry.operators.joins import skew_join
+from quarry.operators.joins import join_on
 
 # Characters removed from both ends of a typed line: whitespace as Python's
 # str.strip() sees it (Unicode spaces and separators included).
@@ -213,9 +213,8 @@ def containing_networks(blocks: DataFrame, networks: DataFrame, block_col: str =
                             F.col(f"{net_col}.hi").alias("__nhi"),
                             F.col(f"{net_col}.lo").alias("__nlo"))
     probe = probe.withColumn("__bf", F.col(f"{block_col}.family"))
-    # A wide network can contain a large share of the addresses: skew-aware.
-    joined = skew_join(probe, keyed, ["__bf", "__p", "__mhi", "__mlo"],
-                       ["__nf", "__np", "__nhi", "__nlo"], "inner")
+    joined = join_on(probe, keyed, ["__bf", "__p", "__mhi", "__mlo"],
+                     ["__nf", "__np", "__nhi", "__nlo"], "inner")
     return joined.drop("__p", "__mhi", "__mlo", "__bf", "__nf", "__np", "__nhi", "__nlo")
 
 
@@ -288,8 +287,7 @@ def shadowed_rules(parsed: DataFrame, position_col: str = "position", rule_col:
                              F.col("domain").alias("__cd"), F.col("suffix").alias("__cs"))
                     .agg(F.min(position_col).alias("__cpos")))
     probe = base.select("*", F.explode(label_suffixes(F.col("host"))).alias("__ph"))
-    # A registered domain shared by many rules is a hot key: skew-aware join.
-    by_suffix = skew_join(probe, suffix_rules, ["__ph"], ["__ch"], "inner").where(
+    by_suffix = join_on(probe, suffix_rules, ["__ph"], ["__ch"], "inner").where(
         (F.col("__crule") != F.col(rule_col)) & (F.col("__cd") == F.col("domain"))
         & (F.col("__cs") == F.col("suffix")))
     by_suffix = by_suffix.select(position_col, rule_col, "__cpos", "__crule")

@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.joins import skew_join
+from quarry.operators.joins import join_on
 from quarry.session import materialize
 
 _PID = "__rn_pid"
@@ -91,11 +91,10 @@ def rank_in_group(df: DataFrame, group_cols: list[str], value_col: str,
                      F.col("k.__lo").alias(asc_name),
                      (F.col(f"g.{total_name}") - F.col("k.__hi") + 1).alias(desc_name),
                      F.col(f"g.{total_name}")))
-    # One rank row per (group, value); a value shared by a third of the rows is
-    # a hot key of this join, so it goes through the skew-aware join.
+    # One rank row per (group, value).
     side = ranks.select(*[F.col(c).alias(f"__k_{c}") for c in group_cols],
                         F.col(value_col).alias("__k_value"), asc_name, desc_name, total_name)
-    out = skew_join(df, side, [*group_cols, value_col],
-                    [*[f"__k_{c}" for c in group_cols], "__k_value"], "left",
-                    null_safe=[True] * len(group_cols) + [False])
+    out = join_on(df, side, [*group_cols, value_col],
+                  [*[f"__k_{c}" for c in group_cols], "__k_value"], "left",
+                  null_safe=[True] * len(group_cols) + [False])
     return out.select(*df.columns, asc_name, desc_name, total_name)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.text import ID_DELIMITER, ID_LENGTH, split_ids, split_tokens, year_from_text
-from quarry.operators.joins import skew_join
+from quarry.operators.joins import join_on
 from quarry.operators.ordering import rank_in_group, row_number_in_group
 
 # Score labels used by the scoring job: 100, 200, ... 1000.
@@ -113,11 +113,9 @@ def relation_aggregate(df: DataFrame, value_cols: list[str], row_key: list[str],
     vals = values.select(F.col(id_col).alias("__vtoken"),
                          *[F.col(g).alias(f"__g_{g}") for g in group_cols],
                          *[F.col(c).alias(f"__v_{c}") for c in value_cols])
-    # A popular related id can hold a large share of all edges: its edges join
-    # a broadcast of its (single) value row, the rest take the shuffled join.
-    joined = skew_join(edges, vals, ["__token", *group_cols],
-                       ["__vtoken", *[f"__g_{g}" for g in group_cols]], "left",
-                       null_safe=[False] + [True] * len(group_cols))
+    joined = join_on(edges, vals, ["__token", *group_cols],
+                     ["__vtoken", *[f"__g_{g}" for g in group_cols]], "left",
+                     null_safe=[False] + [True] * len(group_cols))
     aggs = []
     for c in value_cols:
         for fn in funcs:
@@ -297,8 +295,8 @@ def group_mean_transform(df: DataFrame, group_cols: list[str], value_col: str,
     """
     means = (df.groupBy(*group_cols).agg(F.avg(nan_to_null(value_col)).alias(name)))
     side = means.select(*[F.col(c).alias(f"__m_{c}") for c in group_cols], name)
-    joined = skew_join(df, side, group_cols, [f"__m_{c}" for c in group_cols], "left",
-                       null_safe=[True] * len(group_cols))
+    joined = join_on(df, side, group_cols, [f"__m_{c}" for c in group_cols], "left",
+                     null_safe=[True] * len(group_cols))
     return joined.select(*df.columns, name)
 
 

@@ -83,7 +83,8 @@ def value_for(field: T.StructField, id_col: Column, seed: int, n: int,
 def _permute(id_col: Column, n: int, seed: int) -> Column:
     """A bijection of 0..n-1: an affine map with a multiplier coprime to n."""
     import math
-    a = (seed * 2654435761 + 40503) % max(n, 1) or 1
+    # Bounded so that id * a fits a long at any row count.
+    a = (seed * 2654435761 + 40503) % min(max(n, 1), 2**62 // max(n, 1)) or 1
     while math.gcd(a, max(n, 1)) != 1:
         a += 1
     b = (seed * 97 + 13) % max(n, 1)

@@ -13,9 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Largest lookup shipped to every task; larger lookups are joined instead.
-MAX_BROADCAST_ROWS = 1_000_000
-
 
 def map_rows(df: DataFrame, fn: Callable, cols: list[str], return_type: T.DataType | str,
              name: str) -> DataFrame:
@@ -47,23 +44,13 @@ def map_with_lookup(df: DataFrame, key: str, lookup: DataFrame, lookup_key: str,
                     ) -> DataFrame:
     """Add ``name`` = fn(value looked up by key, row value).
 
-    A lookup of bounded size (checked) is shipped once to every executor as a
-    broadcast variable; a larger one is joined, so memory never depends on it.
+    The row count stays: of a repeated lookup key the largest value counts. Unknown and
+    null keys look up null.
     """
-    size = lookup.limit(MAX_BROADCAST_ROWS + 1).count()
-    if size > MAX_BROADCAST_ROWS:
-        joined = df.join(lookup.select(F.col(lookup_key).alias(key),
-                                       F.col(value).alias("__lv")), key, "left")
-
-        @F.pandas_udf(return_type)
-        def apply_joined(k: pd.Series, v: pd.Series) -> pd.Series:
-            return pd.Series([fn(a, b) for a, b in zip(v, k)])
-        return joined.withColumn(name, apply_joined(F.col(key), F.col("__lv"))).drop("__lv")
-    table = {r[0]: r[1] for r in lookup.select(lookup_key, value).collect()}
-    shared = df.sparkSession.sparkContext.broadcast(table)
+    table = lookup.groupBy(F.col(lookup_key).alias("__lk")).agg(F.max(value).alias("__lv"))
 
     @F.pandas_udf(return_type)
-    def apply_shared(k: pd.Series) -> pd.Series:
-        t = shared.value
-        return pd.Series([fn(t.get(x), x) for x in k])
-    return df.withColumn(name, apply_shared(F.col(key)))
+    def apply(k: pd.Series, v: pd.Series) -> pd.Series:
+        return pd.Series([fn(a, b) for a, b in zip(v, k)])
+    return (df.join(table, F.col(key) == F.col("__lk"), "left")
+            .withColumn(name, apply(F.col(key), F.col("__lv"))).drop("__lk", "__lv"))

@@ -1,36 +1,35 @@
 from pyspark.sql import functions as F
 
-from quarry.operators.joins import hot_keys, skew_join
+from quarry.operators.joins import join_on
 
 
-def test_skew_join_equals_plain_join(spark):
-    # A third of the big side shares one key.
-    big = spark.createDataFrame([(i, "hot" if i % 3 == 0 else f"k{i % 50}", i % 2)
-                                 for i in range(3000)] + [(9999, None, 0)],
-                                "id long, k string, g int")
-    small = spark.createDataFrame([("hot", 0, "H0"), ("hot", 1, "H1")] +
-                                  [(f"k{i}", j, f"v{i}") for i in range(50) for j in (0, 1)],
-                                  "sk string, sg int, v string")
-    assert hot_keys(big, ["k", "g"], min_rows=400) == [("hot", 0), ("hot", 1)] or \
-        set(hot_keys(big, ["k", "g"], min_rows=400)) == {("hot", 0), ("hot", 1)}
-    from quarry.operators import joins
-    joins.SKEW_CHECK_MIN_BYTES = 0
+def test_a_hot_key_is_split_and_joined_whole(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    # A third of the rows shares one key, a sixth has none.
+    big = spark.range(0, 60_000, 1, 8).select(
+        "id", F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 6 == 1, None)
+        .otherwise(F.col("id") % 500).alias("k"))
+    small = spark.range(400).select(F.col("id").alias("s"), (F.col("id") * 2).alias("v"))
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
-        split = skew_join(big, small, ["k", "g"], ["sk", "sg"], "left", min_rows=400)
-        assert "BroadcastHashJoin" in split._jdf.queryExecution().executedPlan().toString()
+        joined = join_on(big, small, ["k"], ["s"], "left")
+        got = {r["id"]: r["v"] for r in joined.collect()}
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
     finally:
-        joins.SKEW_CHECK_MIN_BYTES = None
-    plain = big.join(small, (F.col("k") == F.col("sk")) & (F.col("g") == F.col("sg")), "left")
-    cols = ["id", "k", "g", "v"]
-    assert sorted(map(tuple, split.select(cols).collect()), key=str) == \
-        sorted(map(tuple, plain.select(cols).collect()), key=str)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    for i in range(60_000):
+        k = 0 if i % 3 == 0 else None if i % 6 == 1 else i % 500
+        assert got[i] == (None if k is None or k >= 400 else 2 * k)
 
 
-def test_ranks_with_a_hot_value_take_the_split_path(spark, monkeypatch):
-    from quarry.operators import joins
+def test_ranks_with_a_hot_value(spark):
     from quarry.operators import scoring as sc
-    monkeypatch.setattr(joins, "HOT_MIN_ROWS", 50)
-    monkeypatch.setattr(joins, "SKEW_CHECK_MIN_BYTES", 0)
     rows = [(i, 5.0 if i % 3 == 0 else float(i), i % 2) for i in range(600)]
     df = spark.createDataFrame(rows, "k long, v double, g int")
     got = {r["k"]: (r["rank_asc"], r["rank_desc"]) for r in
