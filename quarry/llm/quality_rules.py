@@ -6,9 +6,8 @@ line are counted, lines above the limit are taken out, and a document with too
 little text left is rejected.
 
 Copies of one document share all their lines, and that says nothing about the
-quality of their text. So documents count as different for a line only if they
-differ in what surrounds it: each document stands for the smallest hash among its
-other lines, which copies have in common.
+quality of their text. So a line's documents are counted by their whole texts:
+equal texts of one host count once.
 """
 
 from __future__ import annotations
@@ -58,13 +57,13 @@ def _worded(text: Column) -> Column:
 
 
 def text_figures(docs: DataFrame) -> DataFrame:
-    """Counts over each text, and (hash, characters) of its lines that have a word."""
+    """Counts over each text, its hash, and (hash, characters) of its lines that have a word."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    parts = docs.select("doc_id", "source", F.length(text).alias("chars"),
+    parts = docs.select("doc_id", "source", F.xxhash64(text).alias("whole"), F.length(text).alias("chars"),
                         F.length(F.regexp_replace(text, f"[{SYMBOLS}]+", "")).alias("plain"),
                         blank_words(text).alias("words"), _worded(text).alias("lines"))
     return parts.select(
-        "doc_id", "source", F.size("words").cast("long").alias("n_words"),
+        "doc_id", "source", "whole", F.size("words").cast("long").alias("n_words"),
         F.length(F.concat_ws("", "words")).cast("long").alias("word_chars"),
         (F.col("chars") - F.col("plain")).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
@@ -75,17 +74,13 @@ def text_figures(docs: DataFrame) -> DataFrame:
 
 def frequent_lines(lined: DataFrame, min_docs: int = MIN_LINE_DOCS,
                    min_share: float = MIN_LINE_SHARE) -> DataFrame:
-    """(source, h) of the lines above the limits, from rows of (source, lines).
+    """(source, h) of the lines above the limits, from rows of (source, whole, lines).
 
     Both counts combine before the shuffle and none gathers a host or a line in
     one task.
     """
-    distinct = lined.select("source", F.array_distinct("lines.h").alias("hs"))
-    least = distinct.withColumn("low", F.slice(F.array_sort("hs"), 1, 2))
-    each = least.select("source", "low", F.explode("hs").alias("h"))
-    other = F.when(F.col("h") == F.get("low", F.lit(0)), F.get("low", F.lit(1))) \
-        .otherwise(F.get("low", F.lit(0)))
-    counts = (each.groupBy("source", "h", F.coalesce(other, F.lit(0)).alias("other")).agg(F.lit(1))
+    each = lined.select("source", "whole", F.explode(F.array_distinct("lines.h")).alias("h"))
+    counts = (each.groupBy("source", "h", "whole").agg(F.lit(1))
               .groupBy("source", "h").agg(F.count(F.lit(1)).alias("docs"))
               .where(F.col("docs") >= min_docs))
     hosts = lined.groupBy("source").agg(F.count(F.lit(1)).alias("host_docs"))

@@ -77,6 +77,14 @@ def test_frequent_lines_go_and_copies_stay(spark):
     assert text == own[0][1].split("\n")[1]
 
 
+def test_every_line_of_a_long_menu_is_frequent(spark):
+    menu = "\n".join(f"Menu entry {k}" for k in range(20))
+    pages = [(i, f"{menu}\nThe only paragraph of page {i}", "a") for i in range(40)]
+    table = spark.createDataFrame(pages, "doc_id long, text string, source string")
+    for r in quality_rules.quality_rules(table).collect():
+        assert len(r.frequent) == 20 and r.chars_left == len(f"The only paragraph of page {r.doc_id}")
+
+
 def test_personal_data_matches_patterns(docs, texts):
     def valid(kind, text):
         digits = re.sub(r"\D", "", text)
