@@ -11,7 +11,10 @@ most. All stages but the last return the columns of ``documents``:
 5. packing: the texts become sequences of 4096 tokens
 
 The stages key on ``doc_id``: repeated ids are one document, so a duplicate's rows go or
-stay together. Null texts fail the quality rules. Empty tables pass through.
+stay together. A row without an id is a document of its own, keyed by its content; it goes
+when a near duplicate with an id stays, and of rows without an id that are equal throughout
+one stays. Null texts fail the quality rules; a null source is a source of its own. Empty
+tables pass through.
 """
 
 from __future__ import annotations
@@ -35,12 +38,23 @@ def _with_text(docs: DataFrame, text) -> DataFrame:
         .select(*COLUMNS)
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with its ids as ``key``; rows without one get a hash above usual ids."""
+    own = F.xxhash64(*COLUMNS[1:]).bitwiseAND(F.lit(2**62 - 1)).bitwiseOR(F.lit(2**62))
+    return docs.select(*COLUMNS, F.coalesce(F.col("doc_id").cast("long"), own).alias("key"))
+
+
+def _by_key(keyed: DataFrame) -> DataFrame:
+    return keyed.select(F.col("key").alias("doc_id"), "text", "source")
+
+
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Rejected documents go; the others lose the lines that many documents share."""
-    verdicts = quality_rules(docs)
+    keyed = _keyed(docs)
+    verdicts = quality_rules(_by_key(keyed))
     kept = verdicts.where("kept").groupBy("doc_id", "source").agg(
         F.first("frequent", ignorenulls=True).alias("frequent"))
-    joined = docs.alias("d").join(kept.alias("k"), (F.col("d.doc_id") == F.col("k.doc_id"))
+    joined = keyed.alias("d").join(kept.alias("k"), (F.col("d.key") == F.col("k.doc_id"))
                                   & F.col("d.source").eqNullSafe(F.col("k.source")))
     return _with_text(joined.select("d.*", "k.frequent"),
                       drop_frequent_lines(F.col("text"), F.col("frequent")))
@@ -48,15 +62,18 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group stays."""
-    groups = near_duplicates(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi") \
-        .select(*COLUMNS)
+    keyed = _keyed(docs)
+    groups = near_duplicates(_by_key(keyed))
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("key"))
+    kept = keyed.join(first, "key", "left_semi").select(*COLUMNS)
+    return kept.where("doc_id is not null").unionByName(kept.where("doc_id is null").distinct())
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with a benchmark item inside go."""
-    found = contained_items(docs, read_table(spark, sf_dir, "benchmark", ["item_id", "text"]))
-    return docs.join(found, "doc_id", "left_anti").select(*COLUMNS)
+    keyed = _keyed(docs)
+    found = contained_items(_by_key(keyed), read_table(spark, sf_dir, "benchmark", ["item_id", "text"]))
+    return keyed.join(found.select(F.col("doc_id").alias("key")), "key", "left_anti").select(*COLUMNS)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -96,10 +96,11 @@ def pack(docs: DataFrame, vocabulary: str, length: int = LENGTH, end: int = END)
     and ids (little-endian unsigned 32-bit). A null or empty text gives the end token
     alone; repeated rows are packed each time; an empty table gives no piece.
     """
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    encoded = materialize(docs.select("doc_id", "text").mapInPandas(
+    # Ids travel as text: pandas would round large numbers in a column with nulls.
+    encoded = materialize(docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(
         _encoder(vocabulary, end),
-        f"doc_id {id_type}, ids binary, doc_tokens long, task int, begin long"), "tokens")
+        "doc_id string, ids binary, doc_tokens long, task int, begin long")
+        .withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType)), "tokens")
     before = Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     totals = (encoded.groupBy("task").agg(F.sum("doc_tokens").alias("total"))
               .select("task", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("ahead")))
