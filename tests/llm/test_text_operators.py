@@ -155,6 +155,23 @@ def test_licences(docs, texts):
     assert set(got) == {11}
 
 
+def test_notices_with_changed_words(spark):
+    texts = {
+        "Licensed under the Apache License 2.0": {"apache-2"},
+        "Yes. Permission is hereby given, free of charge, to any person obtaining one copy of this "
+        "software and associated documentation files": {"mit"},
+        "It is licensed under the GNU Lesser General Public License.": {"lgpl"},
+        "Licensed under the GNU General Public License": {"gpl"},
+        "Licensed under CC BY-ND 4.0": set(), "Licensed under CC BY-SA 4.0": {"cc-by-sa"},
+        "Licensed under the Apache License, Version 1.0": set(), "Released under the Apache License": set()}
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {i: set() for i in range(len(texts))}
+    for r in license_scan.license_spans(table).where("not exact").collect():
+        got[r.doc_id].add(r.label)
+        assert 0.8 <= r.coverage <= 1 and r.first_word == {1: 1, 2: 2}.get(r.doc_id, 0)
+    assert list(got.values()) == list(texts.values())
+
+
 def test_contained_items_match_brute_force(spark, docs, texts):
     long = texts[8].split()
     items = {1: " ".join(long[100:130]), 2: " ".join(long[:10] + ["new"] + long[20:24]), 3: "too short",
