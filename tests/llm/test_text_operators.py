@@ -200,6 +200,17 @@ def test_site_notices_go(spark):
     assert got == {**{i: f"Text {i}" for i in range(8)}, 9: ""}
 
 
+def test_purpose_words_on_wrappers_are_hints(spark):
+    shapes = {
+        "a": "<body class='home no-sidebar'><form><p>{}</p></form></body>",
+        "b": "<article class='post has-comments'><p>{}</p><div class='box'>Follow us</div></article>",
+        "c": "<div class='header-wide'><p>{}</p><div class='comments'>Nice {}</div></div>"}
+    own = {(h, i): f"The own text of page {i} on this site, long enough" for h in shapes for i in range(6)}
+    pages = [(i, f"http://{h}.example/{i}", shapes[h].format(t, i)) for (h, i), t in own.items()]
+    got = main_text.main_text(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    assert {(r.url[7], r.page_id): r.text for r in got.collect()} == own
+
+
 def test_unigram_scores(spark, docs, texts):
     training = docs.where("doc_id % 2 = 0")
     counts = Counter()
