@@ -3,7 +3,9 @@
 Bytes are predicted bit by bit. Predictors look at the one, two or three bytes before,
 hashed with the bits already known, and hold how often a 1 followed in the corpus. A
 logistic mixer joins them; which weights it uses depends on how much the predictors have
-seen. The weights are learned online, batch by batch. While a text is read, its score
+seen. The weights are those under which the whole corpus is most likely. They are fitted
+on all its texts, each judged by the counts of other texts only: the corpus is cut into
+folds, and a fold's own counts are taken out. While a text is read, its score
 shifts towards whichever of two mixers, one of all contexts and one of short ones, has
 done better on the text so far.
 
@@ -16,10 +18,12 @@ bounded size, all others by a join.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,8 +32,8 @@ from quarry.session import materialize
 from quarry.sources.tables import read_table
 
 SLOTS = (1 << 16, 1 << 18, 1 << 20)   # hashed contexts of one, two and three bytes
-MIXER_TEXTS = 300         # texts that the mixer learns from; they are not counted
-MIXER_CHARS = 20_000      # longest of these
+FOLDS = 3                 # parts of the corpus; equal texts are in one part
+STEPS = 6                 # Newton steps in which the weights are fitted
 COMMON = 1 << 19          # words with at least 1 / COMMON of all tokens: at most this many
 BLOCK = 32                # bytes after which the mixers are weighed anew
 BATCH_BYTES = 1 << 22
@@ -65,51 +69,64 @@ def _slots(runs: np.ndarray, bit: int) -> np.ndarray:
         for k in (1, 2, 3)])
 
 
-def _count_bits(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Task function: how often a 0 and a 1 followed each hashed context."""
-    total = np.zeros((2, _STARTS[-1]), "i8")
+def _count_runs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Task function: how often each fold (upper half of the number) has each run."""
     for frame in frames:
         for _, texts in _batches(frame["text"]):
-            runs, times = np.unique(_runs(texts), return_counts=True)
+            folds = np.array([zlib.crc32(t) % FOLDS for t in texts], "u8") << np.uint64(32)
+            runs, times = np.unique(np.repeat(folds, [len(t) for t in texts]) | _runs(texts),
+                                    return_counts=True)
+            yield pd.DataFrame({"run": runs.view("i8"), "n": times})
+
+
+def _by_fold(frame: pd.DataFrame) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    keys, times = frame["run"].to_numpy(), frame["n"].to_numpy()
+    for fold in range(FOLDS):
+        own = keys >> 32 == fold
+        yield fold, (keys[own] & 0xFFFFFFFF).astype("u4"), times[own]
+
+
+def _count_bits(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Task function: how often a 0 and a 1 followed each hashed context in each fold."""
+    total = np.zeros((FOLDS, 2, _STARTS[-1]), "i8")
+    for frame in frames:
+        for fold, runs, times in _by_fold(frame):
             for bit in range(8):
                 ones = (runs >> np.uint32(7 - bit)) & np.uint32(1)
                 for slots in _slots(runs, bit):
                     for value in (0, 1):
-                        np.add.at(total[value], slots[ones == value], times[ones == value])
-    used = np.flatnonzero(total.any(axis=0))
-    yield pd.DataFrame({"slot": used, "zeros": total[0][used], "ones": total[1][used]})
+                        np.add.at(total[fold, value], slots[ones == value], times[ones == value])
+    for fold, (zeros, ones) in enumerate(total):
+        used = np.flatnonzero(zeros + ones)
+        yield pd.DataFrame({"fold": fold, "slot": used, "zeros": zeros[used], "ones": ones[used]})
 
 
 class Mixer:
     """Bit predictors of hashed contexts and the weights that join them."""
 
-    def __init__(self, counts: pd.DataFrame) -> None:
-        zeros, ones = np.zeros(_STARTS[-1]), np.zeros(_STARTS[-1])
-        zeros[counts["slot"]], ones[counts["slot"]] = counts["zeros"], counts["ones"]
+    def __init__(self, zeros: np.ndarray, ones: np.ndarray) -> None:
         self.logit = np.log((ones + 0.1) / (zeros + 0.1)).astype("f4")
         self.seen = np.digitize(zeros + ones, [1, 8, 200]).astype("i1")
-        self.weights = np.full((2, 16, 3), 0.3, "f4")
+        self.weights = np.full((2, 16, 3), 0.3)
         self.weights[1, :, 2] = 0              # the second mixer never sees three bytes
 
     def _inputs(self, runs: np.ndarray, bit: int) -> tuple[np.ndarray, np.ndarray]:
         slots = _slots(runs, bit)
         return self.logit[slots].T, self.seen[slots[2]] * 4 + self.seen[slots[1]]
 
-    def learn(self, texts: list[bytes], rate: float = 0.02) -> None:
-        runs = _runs(texts) if texts else np.zeros(0, "u4")
-        for start in range(0, len(runs), 512):
-            part = runs[start:start + 512]
-            for bit in range(8):
-                x, gate = self._inputs(part, bit)
-                one = (part >> np.uint32(7 - bit)) & np.uint32(1)
-                for k in (0, 1):
-                    p = 1 / (1 + np.exp(-np.clip((x * self.weights[k][gate]).sum(axis=1), -20, 20)))
-                    step = np.zeros((16, 3))
-                    np.add.at(step, gate, (one - p)[:, None] * x)
-                    step /= np.maximum(np.bincount(gate, minlength=16), 16)[:, None]
-                    if k:
-                        step[:, 2] = 0
-                    self.weights[k] += (rate * step).astype("f4")
+    def slopes(self, runs: np.ndarray, times: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Per mixer and gate: slope (first row) and curvature of the runs' log likelihood."""
+        out = np.zeros((2, 16, 4, 3))
+        for bit in range(8):
+            x, gate = self._inputs(runs, bit)
+            one = (runs >> np.uint32(7 - bit)) & np.uint32(1)
+            for k, used in ((0, 3), (1, 2)):
+                p = 1 / (1 + np.exp(-np.clip((x * weights[k][gate]).sum(axis=1), -20, 20)))
+                for i in range(used):
+                    out[k, :, 0, i] += np.bincount(gate, times * (one - p) * x[:, i], 16)
+                    for j in range(used):
+                        out[k, :, 1 + i, j] += np.bincount(gate, times * p * (1 - p) * x[:, i] * x[:, j], 16)
+        return out
 
     def costs(self, runs: np.ndarray) -> np.ndarray:
         """Natural logarithm of each run's last byte's probability, by each mixer."""
@@ -148,15 +165,45 @@ def _count_words(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"h": words.view("i8"), "n": times})
 
 
+def _slopes(others: Broadcast, weights: np.ndarray) -> Callable:
+    """Task function: sums of the slopes of every fold's runs under the other folds' counts."""
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros((2, 16, 4, 3))
+        for frame in frames:
+            for fold, runs, times in _by_fold(frame):
+                total += others.value[fold].slopes(runs, times, weights)
+        yield pd.DataFrame({"at": np.arange(total.size), "v": total.ravel()})
+    return run
+
+
 def fit_mixer(docs: DataFrame) -> Mixer:
-    """A mixer with the counts of all ``docs`` (doc_id, text) but those it is tuned on."""
-    tuned = (docs.where(F.length("text").between(1, MIXER_CHARS)).orderBy(F.xxhash64("doc_id"), "doc_id")
-             .limit(MIXER_TEXTS).select("doc_id", "text").collect())
-    rest = docs.where(~F.coalesce(F.col("doc_id").isin([r["doc_id"] for r in tuned]), F.lit(False)))
-    counts = (rest.select("text").mapInPandas(_count_bits, "slot int, zeros long, ones long")
-              .groupBy("slot").agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones")))
-    mixer = Mixer(counts.toPandas())     # at most a row per slot
-    mixer.learn([r["text"].encode("utf-8", "surrogatepass") for r in tuned])
+    """A mixer with the counts of all ``docs`` (text), its weights fitted on all of them."""
+    runs = materialize(docs.select("text").mapInPandas(_count_runs, "run long, n long")
+                       .groupBy("run").agg(F.sum("n").alias("n")), "runs")
+    counts = (runs.mapInPandas(_count_bits, "fold int, slot int, zeros long, ones long")
+              .groupBy("fold", "slot").agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"))
+              .toArrow().to_pandas())    # at most a row per fold and slot
+    folds = np.zeros((FOLDS, 2, _STARTS[-1]))
+    for value, name in enumerate(("zeros", "ones")):
+        folds[counts["fold"], value, counts["slot"]] = counts[name]
+    total = folds.sum(axis=0)
+    mixer = Mixer(*total)
+    # Sent once: each step only adds its weights.
+    others = docs.sparkSession.sparkContext.broadcast([Mixer(*(total - own)) for own in folds])
+    del counts, folds, total
+    start = mixer.weights
+    for _ in range(STEPS):
+        sums = np.zeros(start.size * 4)
+        found = (runs.mapInPandas(_slopes(others, mixer.weights), "at int, v double")
+                 .groupBy("at").agg(F.sum("v").alias("v")).toPandas())
+        sums[found["at"]] = found["v"]
+        sums = sums.reshape(2, 16, 4, 3)
+        # Gates that the corpus hardly reaches stay near the start.
+        slope = sums[:, :, 0] + start - mixer.weights
+        step = np.linalg.solve(sums[:, :, 1:] + np.eye(3), slope[..., None])[..., 0]
+        mixer.weights = mixer.weights + np.clip(step, -0.5, 0.5)
+    others.destroy()
+    mixer.weights = mixer.weights.astype("f4")
     return mixer
 
 

@@ -227,6 +227,14 @@ def test_unigram_scores(spark, docs, texts):
         assert r.score <= 0
 
 
+def test_small_corpora_teach_the_language_model(spark):
+    rng = random.Random(2)
+    made = [" ".join(rng.choices(["river", "stone", "walks", "under", "seven"], k=40)) for _ in range(60)]
+    table = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")
+    scores = language_model.score_texts(table, table.where("doc_id < 50")).where("doc_id >= 50").collect()
+    assert len(scores) == 10 and all(r.bits_per_byte < 1 for r in scores)
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert quality_rules.quality_rules(none).count() == 0
