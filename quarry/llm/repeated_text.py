@@ -8,7 +8,7 @@ and chunks ask each other, by way of hashed buckets, in two rounds:
    run, about one for every 14 bytes. Only the runs' hashes are sent. A run that looks the
    same wherever its 24 bytes occur belongs to the earliest document that has it.
 2. Where runs differ, at the edges of copied passages, their few bytes are sent as well.
-   The windows are sorted as suffixes, and neighbours that agree for 50 bytes are copies.
+   They are sorted as suffixes, and how far neighbours agree tells which windows are copies.
 
 A chunk sends each string once however often it occurs there, so a passage that a third of
 all documents share brings no more rows to a bucket than there are chunks. Where 24 bytes
@@ -29,13 +29,13 @@ from pyspark.sql import functions as F
 
 from quarry.llm.buffers import text_buffer, text_groups
 from quarry.llm.shingles import mix
-from quarry.llm.suffixes import PrefixHashes, equal_neighbours, sort_suffixes
+from quarry.llm.suffixes import PrefixHashes, shared_starts, sort_suffixes
 from quarry.session import materialize
 from quarry.sources.tables import read_table
 
 LENGTH = 50
-CHUNK_BYTES = 8 << 20       # text in a chunk, unless one document is longer
-BUCKET_BYTES = 32 << 20     # text for each bucket of questions
+CHUNK_BYTES = 4 << 20       # text in a chunk, unless one document is longer
+BUCKET_BYTES = 16 << 20     # text for each bucket of questions
 HASH_BYTES = 1 << 19        # text hashed at a time
 CROWD = 4096                # contexts of one string, from which windows are filed singly
 LAST_ID = np.iinfo("i8").max
@@ -120,7 +120,8 @@ def _file_windows(text: np.ndarray, bounds: np.ndarray, length: int, size: int)
     last = np.flatnonzero(inside & np.append(new[1:] | ~inside[1:], True))
     offset = under[start] - start
     look = mix(hashes.part(start, last + length) + mix((offset * 64 + last - start).astype("u8")))
-    return [start, last - start + 1, offset, strings[under[start]], look]
+    # Mixed again, since the smallest hashes were picked and buckets are ranges of keys.
+    return [start, last - start + 1, offset, mix(strings[under[start]]), look]
 
 
 def _read_runs(ids: list, sizes: np.ndarray, data: bytes, length: int) -> Runs:
@@ -258,34 +259,50 @@ def _ask_for_windows(length: int, buckets: int) -> Callable:
     return run
 
 
+def _sides(text: np.ndarray, at: np.ndarray, lengths: np.ndarray, group: np.ndarray) -> Callable:
+    """A function of n: numbers that are equal for suffixes of a group with the same first n bytes."""
+    order = sort_suffixes(PrefixHashes(text), at, lengths, group)
+    shared = shared_starts(text, at[order], lengths[order])
+    shared[np.diff(group, prepend=-1) > 0] = -1
+
+    def alike(n: int) -> np.ndarray:
+        out = np.zeros(len(at), "i8")
+        out[order] = np.cumsum(shared < n)
+        return out
+    return alike
+
+
 def _answer_windows(length: int) -> Callable:
     def answer(keys: list, shapes: list, docs: list, texts: list) -> list[np.ndarray]:
-        """For each run, a bit for every window that an earlier document has."""
-        sizes = [len(k) for k in keys]
+        """For each run, a bit for every window that an earlier document has.
+
+        Runs are sorted twice within their string: by what follows from its start on, and by
+        what goes before, read backwards. Windows that begin n bytes before the string are
+        equal if their runs agree for n bytes on one side and for the rest on the other.
+        """
         key = np.concatenate([np.cumsum(k, dtype="u8") for k in keys])
-        shape, doc = np.concatenate(shapes).astype("i8"), np.concatenate(docs).view("i8")
-        offset, count = shape // 64, shape % 64
-        hashes = PrefixHashes(np.concatenate(texts))
-        begin = np.cumsum(count + length - 1) - (count + length - 1)
-        run = np.repeat(np.arange(len(key)), count)
-        place = _pieces(np.zeros(len(key), "i8"), count)
-        # Equal windows have the string at the same distance.
-        away = offset[run] - place
-        sort = np.lexsort((away, key[run]))
-        group = np.cumsum(np.concatenate([[True], (np.diff(key[run][sort]) != 0) | (np.diff(away[sort]) != 0)])) - 1
-        sort = sort[np.bincount(group)[group] > 1]
-        group = group[np.bincount(group)[group] > 1]
-        starts = (begin[run] + place)[sort]
-        order = sort_suffixes(hashes, starts, group, length)
-        same = equal_neighbours(hashes, starts[order], length) & (np.diff(group, prepend=-1) == 0)
-        at = np.flatnonzero(~same)
-        owner = doc[run[sort[order]]]
-        earliest = np.repeat(np.minimum.reduceat(owner, at), np.diff(np.append(at, len(owner)))) \
-            if len(at) else owner
-        found = np.zeros(len(run), "u8")
-        found[sort[order]] = earliest < owner
-        bits = np.add.reduceat(found << place.astype("u8"), np.cumsum(count) - count)
-        return np.split(bits, np.cumsum(sizes)[:-1])
+        sort = np.argsort(key, kind="stable")
+        shape, doc = np.concatenate(shapes).astype("i8"), np.concatenate(docs).view("i8")[sort]
+        size = shape % 64 + length - 1
+        text, begin = np.concatenate(texts), (np.cumsum(size) - size)[sort]
+        offset, count, size = shape[sort] // 64, shape[sort] % 64, size[sort]
+        group = np.cumsum(np.concatenate([[True], np.diff(key[sort]) != 0])) - 1
+        after = _sides(text, begin + offset, size - offset, group)
+        ahead = _sides(text[::-1], len(text) - begin - offset, offset, group)
+        bits = np.zeros(len(key), "u8")
+        for n in range(int(offset.max()) + 1):
+            some = np.flatnonzero((n <= offset) & (n > offset - count))
+            one, two = after(length - n)[some], ahead(n)[some]
+            order = np.lexsort((two, one))
+            at = np.flatnonzero(np.concatenate([[True], (np.diff(one[order]) != 0) | (np.diff(two[order]) != 0)])) \
+                if len(some) else order
+            own = doc[some[order]]
+            earliest = np.repeat(np.minimum.reduceat(own, at), np.diff(np.append(at, len(own)))) if len(at) else own
+            copied = some[order[earliest < own]]
+            bits[copied] |= np.uint64(1) << (offset[copied] - n).astype("u8")
+        out = np.zeros(len(key), "u8")
+        out[sort] = bits
+        return np.split(out, np.cumsum([len(k) for k in keys])[:-1])
     return answer
 
 
@@ -306,7 +323,7 @@ def _remover(length: int) -> Callable:
     """Task function: each document's removed spans and what is left of it."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, ids, runs, (state, bits) in _rows(batches, length):
-            edge = np.zeros(len(runs.text) + 1, "i8")
+            edge = np.zeros(len(runs.text) + 1, "i4")
             if len(runs.key):
                 at = _firsts(runs.context)
                 earliest = np.minimum.reduceat(runs.doc, at)[runs.context]
@@ -323,8 +340,8 @@ def _remover(length: int) -> Callable:
                 windows = (np.repeat(runs.start[some], runs.count[some]) + place)[again == 1]
                 np.add.at(edge, windows, 1)
                 np.add.at(edge, windows + length, -1)
-            gone = np.cumsum(edge[:-1]) > 0
-            left = np.concatenate([[0], np.cumsum(~gone)])[runs.bounds]
+            gone = np.cumsum(edge[:-1], dtype="i4") > 0
+            left = np.concatenate([[0], np.cumsum(~gone, dtype="i4")])[runs.bounds]
             change = np.diff(gone.astype("i1"), prepend=0, append=0)
             inner = runs.bounds[1:-1]
             inner = np.unique(inner[(inner > 0) & (inner < len(gone))])
@@ -359,7 +376,8 @@ def remove_repeated(docs: DataFrame, length: int = LENGTH, chunk_bytes: int = CH
     total = chunks.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, x: a + x))).first()[0] or 0
     buckets = total // bucket_bytes + 1
     first = _exchange(chunks.mapInArrow(_ask_for_strings(length, buckets), ASK), _answer_strings(crowd), "first")
-    chunks = chunks.join(first, "chunk", "left")
+    # Few chunks to a task, since all of them reach it in one batch.
+    chunks = chunks.repartition(buckets, "chunk").join(first, "chunk", "left")
     second = _exchange(chunks.mapInArrow(_ask_for_windows(length, buckets), ASK), _answer_windows(length),
                        "second", texts=True)
     return chunks.join(second, "chunk", "left").mapInArrow(

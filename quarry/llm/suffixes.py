@@ -45,29 +45,28 @@ class PrefixHashes:
     def part(self, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
         return (self.sums[stop] - self.sums[start]) * self.inverse[start]
 
-    def agree(self, one: np.ndarray, two: np.ndarray, most: int) -> np.ndarray:
-        """How many bytes, up to ``most``, two suffixes have in common at their start."""
+    def compare(self, one: np.ndarray, two: np.ndarray, long_one: np.ndarray, long_two: np.ndarray
+                ) -> np.ndarray:
+        """-1, 0 or 1 for each pair of suffixes, of which only the given lengths count."""
+        most = np.minimum(long_one, long_two)
         length = np.zeros(len(one), "i8")
-        for power in reversed(range(most.bit_length())):
+        for power in reversed(range(int(most.max(initial=0)).bit_length())):
             step = 1 << power
             live = np.flatnonzero(length + step <= most)
             a, b = one[live] + length[live], two[live] + length[live]
             length[live[self.part(a, a + step) == self.part(b, b + step)]] += step
-        return length
+        sign = np.sign(long_one - long_two)
+        differ = np.flatnonzero(length < most)
+        a, b = (self.data[x[differ] + length[differ]].astype("i8") for x in (one, two))
+        sign[differ] = np.sign(a - b)
+        return sign
 
-    def compare(self, one: np.ndarray, two: np.ndarray, most: int) -> np.ndarray:
-        """-1, 0 or 1 for each pair, by their first ``most`` bytes."""
-        length = self.agree(one, two, most)
-        differ = length < most
-        a, b = (self.data[np.where(differ, x + length, 0)].astype("i8") for x in (one, two))
-        return np.sign(np.where(differ, a - b, 0))
 
+def sort_suffixes(hashes: PrefixHashes, starts: np.ndarray, lengths: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """Order of the suffixes at ``starts``, cut to ``lengths``, within each group.
 
-def sort_suffixes(hashes: PrefixHashes, starts: np.ndarray, group: np.ndarray, most: int) -> np.ndarray:
-    """Order of the suffixes at ``starts`` by their first ``most`` bytes, within each group.
-
-    ``group`` rises; every suffix has ``most`` bytes. A merge sort from below: in each step
-    every suffix finds by binary search how many of the neighbouring run go before it.
+    ``group`` rises. A merge sort from below: in each step every suffix finds by binary
+    search how many of the neighbouring run go before it.
     """
     order = np.arange(len(starts))
     first = np.flatnonzero(np.diff(group, prepend=-1))
@@ -79,32 +78,31 @@ def sort_suffixes(hashes: PrefixHashes, starts: np.ndarray, group: np.ndarray, m
         run = (live - begin[live]) // width
         low = np.minimum(begin[live] + (run ^ 1) * width, end[live])
         high = np.minimum(low + width, end[live])
-        ahead, mine = low.copy(), starts[order[live]]
+        ahead, mine = low.copy(), order[live]
         while len(open_ := np.flatnonzero(ahead < high)):
             middle = (ahead[open_] + high[open_]) // 2
-            sign = hashes.compare(starts[order[middle]], mine[open_], most)
+            other, own = order[middle], mine[open_]
+            sign = hashes.compare(starts[other], starts[own], lengths[other], lengths[own])
             # Equal suffixes keep their order: those of the left run stay ahead.
             before = (sign < 0) | ((sign == 0) & (run[open_] % 2 == 1))
             ahead[open_] = np.where(before, middle + 1, ahead[open_])
             high[open_] = np.where(before, high[open_], middle)
-        place = (begin[live] + run // 2 * 2 * width                       # where the merged run begins
-                 + live - (begin[live] + run * width) + ahead - low)
-        order[place] = order[live].copy()
+        merged = begin[live] + run // 2 * 2 * width
+        order[merged + (live - begin[live]) % width + ahead - low] = mine
         width *= 2
     return order
 
 
-def equal_neighbours(hashes: PrefixHashes, starts: np.ndarray, most: int) -> np.ndarray:
-    """Whether each suffix has the same first ``most`` bytes as the one before it.
-
-    Hashes propose, bytes decide.
-    """
-    same = np.zeros(len(starts), bool)
-    if len(starts) > 1:
-        same[1:] = hashes.part(starts[1:], starts[1:] + most) == hashes.part(starts[:-1], starts[:-1] + most)
-    found = np.flatnonzero(same)
-    views = np.lib.stride_tricks.sliding_window_view(hashes.data, most) if len(found) else None
-    for k in range(0, len(found), BLOCK):
-        some = found[k:k + BLOCK]
-        same[some] = (views[starts[some]] == views[starts[some - 1]]).all(axis=1)
-    return same
+def shared_starts(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """How many bytes each suffix shares with the one before it, counted on the bytes themselves."""
+    shared = np.zeros(len(starts), "i8")
+    for k in range(1, len(starts), BLOCK):
+        some = np.arange(k, min(k + BLOCK, len(starts)))
+        most = np.minimum(lengths[some], lengths[some - 1])
+        for at in range(int(most.max())):
+            some = some[most > at]
+            most = most[most > at]
+            same = data[starts[some] + at] == data[starts[some - 1] + at]
+            some, most = some[same], most[same]
+            shared[some] += 1
+    return shared

@@ -1,12 +1,13 @@
 """Removal of repeated text against a table of all windows, on texts made up here."""
 
+import os
 import random
 
 import numpy as np
 import pytest
 
 from quarry.llm import repeated_text as rt
-from quarry.llm.suffixes import PrefixHashes, equal_neighbours, sort_suffixes
+from quarry.llm.suffixes import PrefixHashes, shared_starts, sort_suffixes
 
 SCHEMA = "doc_id long, text string, kept string"
 
@@ -68,9 +69,10 @@ def test_suffixes_sort_like_bytes():
     rng = np.random.default_rng(2)
     data = np.concatenate([rng.integers(97, 99, 3000), np.full(300, 97), rng.integers(97, 99, 900)]).astype("u1")
     starts, group = rng.permutation(4000), np.sort(rng.integers(0, 40, 4000))
-    hashes = PrefixHashes(data)
-    order = sort_suffixes(hashes, starts, group, 50)
-    texts = [data[s:s + 50].tobytes() for s in starts]
+    lengths = rng.integers(0, 60, 4000)
+    order = sort_suffixes(PrefixHashes(data), starts, lengths, group)
+    texts = [data[s:s + n].tobytes() for s, n in zip(starts, lengths)]
     assert order.tolist() == sorted(range(4000), key=lambda k: (group[k], texts[k], k))
-    same = equal_neighbours(hashes, starts[order], 50)
-    assert same.tolist() == [k > 0 and texts[order[k]] == texts[order[k - 1]] for k in range(4000)]
+    shared = shared_starts(data, starts[order], lengths[order])
+    assert shared.tolist() == [k and len(os.path.commonprefix([texts[order[k - 1]], texts[order[k]]]))
+                               for k in range(4000)]
