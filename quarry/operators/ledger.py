@@ -14,8 +14,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.functions.abi import SINGLE, decode_arguments
 from quarry.functions.hexcodec import ZERO_ADDRESS, hex_to_decimal, hex_to_long, topic, \
     word_to_address
+from quarry.operators import scans
 
 LOG_KEY = ["transactionHash", "logIndex"]
 
@@ -129,6 +131,33 @@ def current_owner(transfers: DataFrame, custodians: dict[str, list[str]]) -> Dat
                        F.col("logIndex").alias("last_log_index"))
 
 
+def owner_after(transfers: DataFrame, custodians: dict[str, list[str]]) -> Column:
+    """The owner that a transfer (lower-case contract, from, to) leaves, looking through custody."""
+    contract, frm, to = F.col("contract"), F.col("from"), F.col("to")
+    kept = custodian_check(contract, to, custodians) & ~custodian_check(contract, frm, custodians) \
+        & (frm != ZERO_ADDRESS)
+    return F.when(kept, frm).otherwise(to)
+
+
+def owner_history(transfers: DataFrame, custodians: dict[str, list[str]], tie: str = "id") -> DataFrame:
+    """Each token's owners over time: one row for every ownership, numbered from 1.
+
+    Transfers that leave the same owner as the one before extend an ownership. It begins
+    in ``from_block``; ``to_block`` is where the next one begins, null for the last.
+    Transfers with a null in token_id, blockNumber, logIndex, from or to are left out;
+    ``tie`` orders those of one place in a block.
+    """
+    group, order = ["contract", "token_id"], ["blockNumber", "logIndex", tie]
+    named = transfers.select(*[F.lower(c).alias(c) for c in ("contract", "from", "to")], "token_id", *order) \
+        .dropna(subset=["contract", "from", "to", "token_id", "blockNumber", "logIndex"])
+    moved = scans.spread(named.select(*group, *order, owner_after(named, custodians).alias("owner")), group, order)
+    starts = scans.last_before(moved, group, order, "owner", "__before") \
+        .where(~F.col("owner").eqNullSafe(F.col("__before"))).drop("__before")
+    return scans.number_and_next(starts, group, order, "blockNumber", "seq", "to_block").select(
+        *group, "seq", "owner", F.col("blockNumber").alias("from_block"),
+        F.col("logIndex").alias("from_log_index"), "to_block")
+
+
 def collection_stats(transfers: DataFrame, owners: DataFrame) -> DataFrame:
     """Per collection: minted tokens, transfers, holders, burned, first block."""
     t = transfers.withColumn("contract", F.lower("contract"))
@@ -216,6 +245,36 @@ def account_activity(logs: DataFrame, account: str) -> DataFrame:
                  F.array_sort(F.collect_set("a")).alias("contracts")))
 
 
+def block_range(blocks: DataFrame, start, stop) -> tuple[int | None, int | None]:
+    """The first block (``number``, ``mined_at``) at or after ``start`` and the last at or before ``stop``."""
+    time = F.col("mined_at")
+    return tuple(blocks.agg(F.min(F.when(time >= F.lit(start), F.col("number"))),
+                            F.max(F.when(time <= F.lit(stop), F.col("number")))).first())
+
+
+def account_activity_range(logs: DataFrame, blocks: DataFrame, account: str, first: int | None,
+                           last: int | None) -> DataFrame:
+    """Transactions with logs of these blocks that touch ``account``, with their times.
+
+    A log touches the account if it comes from it or names it in its second or third
+    topic. Logs landed twice change nothing; without a first or last block there is no row.
+    """
+    own, digits = account.lower(), account.lower()[2:]
+    t = F.col("topics")
+    roles = [("emitter", F.lower("address") == own), *[
+        (name, F.lower(F.substring(topic(t, k), -40, 40)) == digits) for name, k in (("from", 1), ("to", 2))]]
+    roles = F.array_compact(F.array(*[F.when(holds, name) for name, holds in roles]))
+    inside = F.lit(False) if first is None or last is None else F.col("blockNumber").between(first, last)
+    touching = logs.where(inside).withColumn("role", roles).where(F.size("role") > 0)
+    found = touching.groupBy("transactionHash").agg(
+        F.min("blockNumber").alias("blockNumber"), F.count_distinct("logIndex").alias("n_logs"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("role")))).alias("roles"),
+        F.array_sort(F.collect_set(F.lower("address"))).alias("contracts"))
+    times = blocks.where(F.lit(False) if first is None or last is None else F.col("number").between(first, last))
+    return found.join(times.select(F.col("number").alias("blockNumber"), "mined_at"), "blockNumber", "left").select(
+        "transactionHash", "blockNumber", "mined_at", "n_logs", "roles", "contracts")
+
+
 def block_at_time(blocks: DataFrame, time_col: str = "ts") -> DataFrame:
     """For each day, the greatest block whose time is at or before its midnight.
 
@@ -283,75 +342,138 @@ def decode_token_metadata(meta: DataFrame, uri_col: str = "uri") -> DataFrame:
         F.when(ok, texts).alias("texts"))
 
 
-# Static argument types the event decoder turns into text.
-STATIC_TYPES = ("address", "uint256", "uint8", "uint64", "int256", "bool", "bytes32")
-
-
 def event_layouts(spark, events: list[dict]) -> DataFrame:
-    """A small signature table: one row per event layout with each argument's
-    slot (its topic index when indexed, else its 32-byte data word).
+    """A small table of event layouts, one row for each topic0.
 
-    ``events``: dicts with ``topic0``, ``name``, optional ``contract`` (None
-    for any contract) and ``inputs`` [(name, type, indexed)].
+    ``events``: dicts with ``topic0``, ``name``, optional ``contract`` (None for any
+    contract) and ``inputs`` [(name, type, indexed)]. Each argument keeps its place among
+    the topics or among the data; ``types`` lists the data's types where one of them takes
+    more than a word.
     """
-    rows = []
+    rows = {}
     for e in events:
-        t_slot, d_slot, args = 1, 0, []
-        for name, typ, indexed in e["inputs"]:
-            if indexed:
-                args.append((name, typ, True, t_slot))
-                t_slot += 1
-            else:
-                args.append((name, typ, False, d_slot))
-                d_slot += 1
-        rows.append(((e.get("contract") or "").lower(), e["topic0"].lower(), e["name"],
-                     t_slot, args))
-    schema = ("contract string, topic0 string, event string, n_topics int, "
-              "args array<struct<name:string,type:string,indexed:boolean,slot:int>>")
-    return spark.createDataFrame(rows, schema)
+        args, places = [], {True: 1, False: 0}
+        for name, kind, indexed in e["inputs"]:
+            args.append((name, kind, indexed, places[indexed]))
+            places[indexed] += 1
+        kinds = [kind for _, kind, indexed in e["inputs"] if not indexed]
+        plain = all(SINGLE.match(kind) for kind in kinds)
+        rows.setdefault(e["topic0"].lower(), []).append(
+            ((e.get("contract") or "").lower(), e["name"], places[True], len(kinds), args,
+             None if plain else ",".join(kinds)))
+    schema = ("topic0 string, layouts array<struct<contract:string,event:string,n_topics:int,n_data:int,"
+              "args:array<struct<name:string,type:string,indexed:boolean,place:int>>,types:string>>")
+    return spark.createDataFrame(list(rows.items()), schema)
+
+
+def pick_layout(logs: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Logs of known events with ``layout``: the contract's own one before a general one.
+
+    Its args are null if the event is known, but not with as many topics. The layout table
+    has a row for each event and is broadcast, so logs don't shuffle.
+    """
+    t = F.col("topics")
+    joined = logs.withColumn("__topic0", F.lower(topic(t, 0))).join(
+        F.broadcast(layouts.withColumnRenamed("topic0", "__known")), F.col("__topic0") == F.col("__known"))
+
+    def fitting(contract: Column) -> Column:
+        return F.get(F.filter("layouts", lambda x: (x["contract"] == contract) & (x["n_topics"] == F.size(t))), F.lit(0))
+    unfit = F.get("layouts", F.lit(0))
+    for name in ("args", "types"):
+        unfit = unfit.withField(name, F.lit(None).cast(
+            layouts.schema["layouts"].dataType.elementType[name].dataType))
+    return joined.select(*logs.columns, F.coalesce(
+        fitting(F.lower("address")), fitting(F.lit("")), unfit).alias("layout"))
+
+
+def _word_text(word: Column, kind: Column) -> Column:
+    """One 32-byte word as text; numbers of more than 38 digits stay hex."""
+    word = F.lower(word)
+    whole = F.concat(F.lit("0x"), word)
+    below = kind.startswith("int") & (F.substring(word, 1, 1) >= "8")
+    # A negative number is one less than nothing for each bit that isn't set.
+    flipped = F.translate(word, "0123456789abcdef", "fedcba9876543210")
+    negative = -F.try_add(hex_to_decimal(flipped), F.lit(1).cast("decimal(38,0)"))
+    number = F.when(below, negative).otherwise(hex_to_decimal(word))
+    size = F.regexp_extract(kind, r"^bytes(\d+)$", 1).try_cast("int")
+    return (F.when(kind == "address", word_to_address(word))
+            .when(kind == "bool", F.when(F.ltrim(word, F.lit("0")) == "", "false").otherwise("true"))
+            .when(kind.rlike("^u?int"), F.coalesce(number.cast("string"), whole))
+            .when(size.isNotNull(), F.concat(F.lit("0x"), F.substring(word, F.lit(1), 2 * size)))
+            .otherwise(whole))
+
+
+def decode_picked(picked: DataFrame) -> DataFrame:
+    """``event``, ``args`` (name to text) and ``problem`` in place of the layout.
+
+    Addresses are in lower case, numbers decimal, truth values true or false, lists and
+    groups JSON text. Topics hold only a hash of an argument that takes more than a word:
+    it stays hex. Logs that don't hold their arguments have a problem and null args:
+    ``topics`` (another number of them), ``short_data``, ``bad_hex`` or ``bad_text``.
+    """
+    layout, t = F.col("layout"), F.col("topics")
+    rest = [c for c in picked.columns if c != "layout"]
+    # Only data with arguments of more than a word leaves the JVM.
+    read = picked.withColumn("__read", decode_arguments(
+        layout["types"], F.when(layout["types"].isNotNull(), F.col("data"))))
+    plain = layout["types"].isNull()
+    data = F.substring("data", 3, 1 << 30)
+    words = F.concat_ws("", F.transform(t, lambda x: F.substring(x, 3, 64)))
+    problem = (F.when(layout["args"].isNull(), "topics")
+               .when(~plain, F.col("__read.problem"))
+               .when(F.coalesce(F.length(data), F.lit(0)) < 64 * layout["n_data"], "short_data")
+               .when(F.exists(t, lambda x: F.length(x) != 66), "topics")
+               .when(~F.concat(words, data).rlike("^[0-9a-fA-F]*$"), "bad_hex"))
+
+    def text(a: Column) -> Column:
+        return (F.when(a["indexed"], _word_text(F.substring(F.get(t, a["place"]), 3, 64), a["type"]))
+                .when(plain, _word_text(F.substring(data, a["place"] * 64 + 1, F.lit(64)), a["type"]))
+                .otherwise(F.get(F.col("__read.texts"), a["place"])))
+    args = F.map_from_entries(F.transform(layout["args"], lambda a: F.struct(a["name"], text(a))))
+    return read.withColumn("problem", problem).select(
+        *rest, layout["event"].alias("event"), F.when(F.col("problem").isNull(), args).alias("args"), "problem")
 
 
 def decode_events(logs: DataFrame, layouts: DataFrame) -> DataFrame:
-    """Pick each log's event by (contract, topic0) and decode its arguments.
+    """Logs of known events, decoded as ``decode_picked`` says; others give nothing."""
+    return decode_picked(pick_layout(logs, layouts))
+
+
+def multi_token_changes(decoded: DataFrame) -> DataFrame:
+    """Decoded multi-token events with the tokens that each moves.
 
-    The layout table is small (a few rows per event) and broadcast; a layout
-    with an empty contract applies to every contract, a contract's own layout
-    wins. Arguments come back as a map of name to text: addresses lower-case,
-    integers in decimal (hex when beyond 38 digits), booleans as true/false;
-    dynamic types keep their raw 32-byte word. Unknown topics give nothing.
+    ``pairs`` lists (id, value) of a transfer of one or several tokens, and the id alone of
+    a new link. ``problem`` also names ids and values that differ in number (``uneven``) or
+    reach 2^63 (``too_large``).
     """
-    t = F.col("topics")
-    keyed = logs.select("*", F.lower("address").alias("__addr"),
-                        F.lower(topic(t, 0)).alias("__topic0"))
-    lay = layouts.select(F.col("contract").alias("__lc"), F.col("topic0").alias("__lt"),
-                         "event", F.col("n_topics").alias("__ln"), "args")
-    own = F.broadcast(lay.where(F.col("__lc") != ""))
-    generic = F.broadcast(lay.where(F.col("__lc") == ""))
-    # Layouts are a few rows: both joins broadcast them, so logs never shuffle.
-    on_own = (F.col("__addr") == F.col("__lc")) & (F.col("__topic0") == F.col("__lt")) \
-        & (F.size(t) == F.col("__ln"))
-    on_generic = (F.col("__topic0") == F.col("__lt")) & (F.size(t) == F.col("__ln"))
-    specific = keyed.join(own, on_own, "inner")
-    rest_logs = keyed.join(own, on_own, "left_anti")
-    fallback = rest_logs.join(generic, on_generic, "inner")
-    rest = list(logs.columns)
-    picked = specific.unionByName(fallback).select(*rest, F.struct("event", "args").alias("__e"))
-
-    def word(a):
-        data_word = F.substring(F.col("data"), F.lit(3) + a["slot"] * 64, F.lit(64))
-        return F.when(a["indexed"], F.substring(F.try_element_at(t, a["slot"] + 1), 3, 64)) \
-            .otherwise(data_word)
-
-    def text(a):
-        w = word(a)
-        num = hex_to_decimal(F.concat(F.lit("0x"), w))
-        return (F.when(a["type"] == "address", F.concat(F.lit("0x"), F.lower(F.substring(w, -40, 40))))
-                .when(a["type"] == "bool", F.when(F.regexp_replace(w, "0", "") == "", "false")
-                      .otherwise("true"))
-                .when(a["type"].startswith("uint"), F.coalesce(num.cast("string"),
-                                                                F.concat(F.lit("0x"), F.lower(w))))
-                .otherwise(F.concat(F.lit("0x"), F.lower(w))))
-
-    args = F.map_from_entries(F.transform(F.col("__e.args"),
-                                          lambda a: F.struct(a["name"], text(a))))
-    return picked.select(*rest, F.col("__e.event").alias("event"), args.alias("args"))
+    args = F.col("args")
+
+    def listed(one: str, many: str) -> Column:
+        texts = F.coalesce(F.from_json(args[many], "array<string>"), F.array(args[one]))
+        return F.transform(texts, lambda x: x.try_cast("long"))
+    ids, values = listed("id", "ids"), F.when(F.col("event") != "URI", listed("value", "values"))
+    found = decoded.withColumn("__ids", ids).withColumn("__values", F.coalesce(values, F.array_repeat(F.lit(0).cast("long"), 1)))
+    large = F.exists(F.concat("__ids", "__values"), lambda x: x.isNull())
+    return found.select(*[c for c in decoded.columns if c != "problem"], F.coalesce(
+        "problem", F.when(F.size("__ids") != F.size("__values"), "uneven").when(large, "too_large")).alias("problem"),
+        F.arrays_zip(F.col("__ids").alias("id"), F.col("__values").alias("value")).alias("pairs"))
+
+
+def multi_token_holdings(changes: DataFrame) -> DataFrame:
+    """(account, token_id, balance, uri) of every balance that isn't zero.
+
+    ``changes`` come from ``multi_token_changes``, without problems, with ``blockNumber``
+    and ``logIndex``. Sums combine before the shuffle, so one account or token may have a
+    third of all transfers.
+    """
+    pair = F.col("pair")
+    moves = changes.where(F.col("event") != "URI").select(
+        F.col("args")["from"].alias("from"), F.col("args")["to"].alias("to"), F.explode("pairs").alias("pair"))
+    legs = moves.select(pair["id"].alias("token_id"), F.inline(F.array(
+        F.struct(F.col("to").alias("account"), pair["value"].cast("decimal(19,0)").alias("change")),
+        F.struct(F.col("from").alias("account"), (-pair["value"]).cast("decimal(19,0)").alias("change")))))
+    held = (legs.where(F.col("account") != ZERO_ADDRESS).groupBy("account", "token_id")
+            .agg(F.sum("change").cast("decimal(38,0)").alias("balance")).where(F.col("balance") != 0))
+    links = changes.where(F.col("event") == "URI").groupBy(F.get("pairs", F.lit(0))["id"].alias("token_id")).agg(
+        F.max_by(F.col("args")["value"], F.struct("blockNumber", "logIndex")).alias("uri"))
+    return held.join(links, "token_id", "left").select("account", "token_id", "balance", "uri")

@@ -10,6 +10,9 @@ from quarry.functions.hexcodec import ZERO_ADDRESS
 COLLECTION_A = "0x4eb49e0d62e046daf40e271ee0b2665c165dd3de"
 COLLECTION_B = "0x59df4e380ded4d6dc37dcd9b046e6203dcd23b0c"
 
+# The multi-token collection, of whose tokens an account can hold many.
+MULTI_TOKEN_COLLECTION = "0xdcfd240633857ed640e30c2d1a1f4eda7abaf7fb"
+
 # Custody accounts per collection: a token sent to one of them still belongs
 # to the sender.
 CUSTODIANS = {
@@ -29,6 +32,10 @@ def event_topic(signature: str) -> str:
 TRANSFER_TOPIC = event_topic("Transfer(address,address,uint256)")
 APPROVAL_TOPIC = event_topic("Approval(address,address,uint256)")
 APPROVAL_FOR_ALL_TOPIC = event_topic("ApprovalForAll(address,address,bool)")
+TRANSFER_SINGLE_TOPIC = event_topic("TransferSingle(address,address,address,uint256,uint256)")
+TRANSFER_BATCH_TOPIC = event_topic("TransferBatch(address,address,address,uint256[],uint256[])")
+URI_TOPIC = event_topic("URI(string,uint256)")
 
 __all__ = ["COLLECTION_A", "COLLECTION_B", "CUSTODIANS", "ZERO_ADDRESS", "TRANSFER_TOPIC",
-           "APPROVAL_TOPIC", "APPROVAL_FOR_ALL_TOPIC", "event_topic"]
+           "APPROVAL_TOPIC", "APPROVAL_FOR_ALL_TOPIC", "MULTI_TOKEN_COLLECTION", "TRANSFER_SINGLE_TOPIC",
+           "TRANSFER_BATCH_TOPIC", "URI_TOPIC", "event_topic"]

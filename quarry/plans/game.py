@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,6 +83,34 @@ WHERE list_has_all(
 """
 
 
+def my_ships_filter(spark: SparkSession, base_dir: str, requests: list[dict] | None = None) -> DataFrame:
+    """An owner's ships by address, statuses and a round in which they were detected.
+
+    Each request gives any of ``address``, ``statuses`` and ``round``; what it leaves out
+    imposes nothing. Every ship comes once for each request that it meets.
+    """
+    address = CUSTODIANS[COLLECTION_A][0]
+    requests = requests or [
+        {"address": address}, {"statuses": ["staked", "listed"], "round": 20},
+        {"address": address, "statuses": ["idle", "staked", "listed"], "round": 20}]
+    spec = {"address": ("iexact", "owner"), "statuses": ("in", "status")}
+    rounds = {"round": (read_table(spark, base_dir, "detections", ["ship_id", "round"]), "ship_id", "id", "round")}
+    found = [rel.apply_filter_set(ships(spark, base_dir), spec, request, related=rounds).select(
+        F.lit(number).alias("request"), "id", "token_id", "owner", "name", "status")
+        for number, request in enumerate(requests, 1)]
+    return reduce(DataFrame.unionByName, found)
+
+
+MY_SHIPS_FILTER_SQL = f"""
+WITH s AS (SELECT *, lower(owner) = '{CUSTODIANS[COLLECTION_A][0]}' AS mine,
+             EXISTS (SELECT 1 FROM detections d WHERE d.ship_id = t.id AND d.round = 20) AS seen
+           FROM tokens t WHERE lower(contract) = '{COLLECTION_A}')
+SELECT r AS request, id, token_id, owner, name, status FROM s, range(1, 4) q(r)
+WHERE CASE r WHEN 1 THEN mine WHEN 2 THEN status IN ('staked', 'listed') AND seen
+           ELSE mine AND status IN ('idle', 'staked', 'listed') AND seen END
+"""
+
+
 def rounds_for_owner(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rounds in which the first owner's ships were detected on chain 1."""
     tokens = read_table(spark, base_dir, "tokens")

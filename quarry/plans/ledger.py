@@ -421,12 +421,14 @@ EVENT_LAYOUTS = [
 
 
 def decode_events(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every landed log (once each) decoded by its event layout; unknown events
-    give nothing. Arguments come back as a name -> text map."""
-    logs = lg.dedupe_logs(read_table(spark, base_dir, "raw_logs"))
-    out = lg.decode_events(logs, lg.event_layouts(spark, EVENT_LAYOUTS))
+    """Every landed log of a known event (once each) with its arguments as a name -> text map.
+
+    Logs that don't hold their event's arguments have none, but the problem that was found.
+    """
+    known = lg.pick_layout(read_table(spark, base_dir, "raw_logs"), lg.event_layouts(spark, EVENT_LAYOUTS))
+    out = lg.decode_picked(lg.dedupe_logs(known))
     return out.select("transactionHash", "logIndex", F.lower("address").alias("contract"),
-                      "blockNumber", "event", "args")
+                      "blockNumber", "event", "args", "problem")
 
 
 # The ledger a stream of every landed log builds equals one batch sync.
