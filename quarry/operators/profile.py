@@ -50,23 +50,24 @@ def melt(df: DataFrame, names: list[str], value_type: str) -> DataFrame:
 def downcast_numeric(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """The narrowest numeric type holding each column's observed range.
 
-    Whole-valued columns pick byte, short, int or long under strict bounds;
-    columns with any fraction pick float when inside the float32 range, else
-    double; an all-null column picks float. Null and NaN are ignored.
+    The stored type decides the family. Columns of whole numbers pick byte, short, int or
+    long under strict bounds, and keep their type if they have no value. All others pick
+    float when inside the float32 range or without a value, else double. Null and NaN are
+    ignored.
     """
     names = columns or numeric_columns(df)
     stats = (melt(df, names, "double").groupBy("pos", "column")
-             .agg(F.min("value").alias("min_value"), F.max("value").alias("max_value"),
-                  F.count_if(F.col("value") != F.floor("value")).alias("frac")))
+             .agg(F.min("value").alias("min_value"), F.max("value").alias("max_value")))
     lo, hi = F.col("min_value"), F.col("max_value")
-    int_choice = F.lit("long")
+    whole = F.lit("long")
     for name, a, b in reversed(INT_BOUNDS):
-        int_choice = F.when((lo > a) & (hi < b), F.lit(name)).otherwise(int_choice)
-    float_choice = F.when((lo > -FLOAT32_MAX) & (hi < FLOAT32_MAX), F.lit("float")) \
-        .otherwise(F.lit("double"))
-    new_type = (F.when(lo.isNull(), F.lit("float"))
-                .when(F.col("frac") > 0, float_choice)
-                .otherwise(int_choice))
+        whole = F.when((lo > a) & (hi < b), F.lit(name)).otherwise(whole)
+    new_type = F.when(lo.isNull() | ((lo > -FLOAT32_MAX) & (hi < FLOAT32_MAX)), "float").otherwise("double")
+    for name in names:
+        stored = df.schema[name].dataType
+        if isinstance(stored, T.IntegralType):
+            kept = stored.typeName().replace("integer", "int")
+            new_type = F.when(F.col("column") == name, F.when(lo.isNull(), kept).otherwise(whole)).otherwise(new_type)
     return stats.orderBy("pos").select("column", "min_value", "max_value",
                                        new_type.alias("new_type"))
 

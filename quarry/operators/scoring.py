@@ -95,7 +95,8 @@ def relation_aggregate(df: DataFrame, value_cols: list[str], row_key: list[str],
                        ) -> DataFrame:
     """For each row, aggregate metrics over the rows its relation list names.
 
-    A token names the row with that id in the same group (year); among several
+    A token names the row with that id in the same group (year; a null year is never
+    the same); among several
     such rows the one with the greatest ``order_cols`` supplies the values.
     Unknown tokens are skipped, repeated tokens count each time, null and NaN
     values are skipped per metric. Every input row yields exactly one output
@@ -114,8 +115,7 @@ def relation_aggregate(df: DataFrame, value_cols: list[str], row_key: list[str],
                          *[F.col(g).alias(f"__g_{g}") for g in group_cols],
                          *[F.col(c).alias(f"__v_{c}") for c in value_cols])
     joined = join_on(edges, vals, ["__token", *group_cols],
-                     ["__vtoken", *[f"__g_{g}" for g in group_cols]], "left",
-                     null_safe=[False] + [True] * len(group_cols))
+                     ["__vtoken", *[f"__g_{g}" for g in group_cols]], "left")
     aggs = []
     for c in value_cols:
         for fn in funcs:

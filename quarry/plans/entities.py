@@ -63,7 +63,7 @@ v AS (SELECT ID1, T1, f11c, d22ac, m11c FROM (
 ed AS (SELECT src_file, src_line, T1, UNNEST(list_filter(string_split(ID2, '&&&'),
                                                          lambda x: length(x) = 32)) AS tok FROM e),
 j AS (SELECT ed.src_file, ed.src_line, v.f11c, v.d22ac, v.m11c
-      FROM ed JOIN v ON v.ID1 = ed.tok AND v.T1 IS NOT DISTINCT FROM ed.T1)
+      FROM ed JOIN v ON v.ID1 = ed.tok AND v.T1 = ed.T1)
 """
 
 RELATION_AVERAGE_SQL = _RELATED_CTE + """
@@ -305,7 +305,7 @@ def describe_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 def describe_all_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     """The same statistics for every numeric column: year, code and line number too."""
     columns = [*METRICS, "T1", "PRO", "src_line"]
-    return prof.describe_table(entities(spark, base_dir, columns), columns)
+    return prof.describe_table(entities(spark, base_dir, columns), columns).withColumnRenamed("metric", "column")
 
 
 def missing_metric_rows(spark: SparkSession, base_dir: str,
@@ -377,7 +377,7 @@ v AS (SELECT ID1, T1, f11c, d22ac, m11c FROM (
 ed AS (SELECT src_file, src_line, T1, UNNEST(list_filter(string_split(ID2, '&&&'),
                                                          lambda x: length(x) = 32)) AS tok FROM e),
 j AS (SELECT ed.src_file, ed.src_line, v.f11c, v.d22ac, v.m11c
-      FROM ed JOIN v ON v.ID1 = ed.tok AND v.T1 IS NOT DISTINCT FROM ed.T1),
+      FROM ed JOIN v ON v.ID1 = ed.tok AND v.T1 = ed.T1),
 a AS (SELECT e.ID1, e.T1, e.src_file, e.src_line, avg(j.f11c)::DOUBLE AS rel_F11,
              avg(j.d22ac)::DOUBLE AS rel_D22A, avg(j.m11c)::DOUBLE AS rel_M11
       FROM e LEFT JOIN j USING (src_file, src_line) GROUP BY e.ID1, e.T1, e.src_file, e.src_line)
@@ -458,16 +458,18 @@ def load_entity_rows(spark: SparkSession, paths: list[str] | str) -> DataFrame:
 
 
 def _downcast_sql() -> str:
-    cols = ["T1", "PRO", *METRICS, "src_line"]
-    parts = " UNION ALL ".join(f"SELECT '{c}' AS col, CAST({c} AS DOUBLE) AS v FROM entities"
-                               for c in cols)
+    whole = {"T1": "short", "PRO": "int", "src_line": "long"}
+    parts = " UNION ALL ".join(
+        f"SELECT '{c}' AS col, {repr(whole[c]) if c in whole else 'NULL'} AS whole, CAST({c} AS DOUBLE) AS v FROM entities"
+        for c in ["T1", "PRO", *METRICS, "src_line"])
     return f"""
 WITH u AS ({parts}),
-c AS (SELECT col, min(v) FILTER (WHERE NOT isnan(v)) AS lo, max(v) FILTER (WHERE NOT isnan(v)) AS hi,
-             count(*) FILTER (WHERE NOT isnan(v) AND v <> floor(v)) AS frac FROM u GROUP BY col)
+c AS (SELECT col, whole, min(v) FILTER (WHERE NOT isnan(v)) AS lo, max(v) FILTER (WHERE NOT isnan(v)) AS hi
+      FROM u GROUP BY col, whole)
 SELECT col AS "column", lo AS min_value, hi AS max_value,
-  CASE WHEN lo IS NULL THEN 'float'
-       WHEN frac > 0 THEN CASE WHEN lo > -3.4028e38 AND hi < 3.4028e38 THEN 'float' ELSE 'double' END
+  CASE WHEN whole IS NULL THEN CASE WHEN lo IS NULL OR (lo > -3.4028e38 AND hi < 3.4028e38)
+                                    THEN 'float' ELSE 'double' END
+       WHEN lo IS NULL THEN whole
        WHEN lo > -128 AND hi < 127 THEN 'byte'
        WHEN lo > -32768 AND hi < 32767 THEN 'short'
        WHEN lo > -2147483648 AND hi < 2147483647 THEN 'int'

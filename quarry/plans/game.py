@@ -254,7 +254,8 @@ FROM x
 
 
 def _first_start(stakes: DataFrame) -> int:
-    return stakes.agg(F.min_by("start_time", "id")).first()[0]
+    """When the stake with the lowest id starts; without stakes any time will do."""
+    return stakes.agg(F.min_by("start_time", "id")).first()[0] or 0
 
 
 def stake_progress(spark: SparkSession, base_dir: str, offset: int = 10800) -> DataFrame:

@@ -82,6 +82,8 @@ def scan_logs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Transfer logs of both collections in the middle half of the block range."""
     logs = read_table(spark, base_dir, "raw_logs")
     lo_all, hi_all = logs.agg(F.min("blockNumber"), F.max("blockNumber")).first()
+    if lo_all is None:
+        return logs
     span = hi_all - lo_all
     lo, hi = lo_all + span // 4, lo_all + 3 * span // 4
     return lg.scan_logs(logs, TRACKED, lo, hi, TRANSFER_TOPIC)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.functions.hexcodec import ZERO_ADDRESS
 from quarry.operators import changes as ch
@@ -11,6 +12,7 @@ from quarry.operators import ledger as lg
 from quarry.plans.chain import COLLECTION_A, COLLECTION_B, CUSTODIANS, TRANSFER_TOPIC
 from quarry.plans.ledger import CURRENT_OWNER_CTE, TOKEN_KEY, TRACKED, TRANSFER_COLUMNS
 from quarry.session import output_dir
+from quarry.sources.api_pages import flatten_pages
 from quarry.sources.catalog import clone_table_schema as clone_schema
 from quarry.sources.tables import read_table
 
@@ -215,3 +217,17 @@ def token_refresh_job(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("contract").alias("__c"), "token_id", "owner")
     refreshed = ch.update_from(grown, owners, ["__c", "token_id"], ["owner"]).drop("__c")
     return _write_read(refreshed, spark, "tokens_refreshed")
+
+
+# A token as the paged API returns it; its number is decimal text.
+TOKEN_RECORD = T.StructType([T.StructField(name, T.StringType()) for name in (
+    "token_id", "contract_type", "owner_of", "metadata")])
+
+
+def api_page_flatten(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The tokens on every saved API page; pages without any come out flagged."""
+    pages = read_table(spark, base_dir, "saved_pages", ["page_id", "contract", "body"])
+    flat = flatten_pages(pages.where("contract IS NOT NULL"), "body", TOKEN_RECORD, ["page_id", "contract"])
+    return flat.select(
+        "page_id", F.lower("contract").alias("contract"), "page", F.col("token_id").try_cast("long").alias("token_id"),
+        "contract_type", F.lower("owner_of").alias("owner"), "metadata", "total_result", "missing_result")

@@ -8,27 +8,19 @@ from pyspark.sql import types as T
 
 
 def flatten_pages(pages: DataFrame, doc_col: str, result_schema: T.StructType,
-                  keep: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
-    """(rows, pages without results).
+                  keep: list[str] | None = None) -> DataFrame:
+    """One row for each record of each page, with the columns ``keep`` of the page.
 
-    Each page document holds ``result`` (a list of records) and optionally
-    ``total``, ``page``, ``page_size`` and ``cursor``. Every record becomes a
-    row with the page's total attached as ``total_result``. Pages with no
-    ``result`` key (error responses) are returned apart with their text.
+    Each page document holds ``result`` (a list of records) and optionally ``total`` and
+    ``page``, which every record gets as ``total_result`` and ``page``. A page without
+    records (an error response, an empty list, another value or text that is cut short)
+    gives one row with ``missing_result`` true and null record fields.
     """
     keep = keep or []
     page_schema = T.StructType([
         T.StructField("total", T.LongType()), T.StructField("page", T.LongType()),
-        T.StructField("page_size", T.LongType()), T.StructField("cursor", T.StringType()),
         T.StructField("result", T.ArrayType(result_schema))])
-    parsed = pages.select(*keep, F.col(doc_col).alias("__doc"),
-                          F.from_json(F.col(doc_col), page_schema).alias("p"),
-                          F.array_contains(F.json_object_keys(F.col(doc_col)), "result")
-                          .alias("__has"))
-    has = F.coalesce(F.col("__has"), F.lit(False))
-    rows = parsed.where(has).select(*keep, F.col("p.page").alias("page"),
-                                    F.col("p.total").alias("total_result"),
-                                    F.explode("p.result").alias("r")).select(
-        *keep, "page", "r.*", "total_result")
-    missing = parsed.where(~has).select(*keep, F.col("__doc").alias("doc"))
-    return rows, missing
+    parsed = pages.select(*keep, F.from_json(F.col(doc_col), page_schema).alias("p"))
+    return parsed.select(*keep, "p.page", F.col("p.total").alias("total_result"),
+                         F.explode_outer("p.result").alias("r")).select(
+        *keep, "page", "r.*", "total_result", F.col("r").isNull().alias("missing_result"))

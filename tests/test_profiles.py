@@ -8,6 +8,8 @@ import statistics
 import pyarrow.parquet as pq
 import pytest
 
+from quarry.operators import profile as prof
+from quarry.operators import scoring as sc
 from quarry.plans import entities as E
 from quarry.plans import game as G
 from quarry.sources.entities import METRICS
@@ -40,6 +42,27 @@ def test_profile_columns(spark, case):
             assert len(small) == len(distinct)
 
 
+def test_describe_all_columns(spark, case):
+    every = E.describe_all_columns(spark, case[0])
+    assert every.columns[0] == "column"
+    assert [r[0] for r in every.collect()] == [*METRICS, "T1", "PRO", "src_line"]
+
+
+def test_whole_number_columns_keep_their_family(spark):
+    table = spark.createDataFrame([(1, None, 2.0, None), (300, None, 5.0, None)],
+                                  "a long, b short, c double, d double")
+    got = {r["column"]: r["new_type"] for r in prof.downcast_numeric(table).collect()}
+    assert got == {"a": "short", "b": "short", "c": "float", "d": "float"}
+
+
+def test_null_years_relate_to_nothing(spark):
+    table = spark.createDataFrame(
+        [("a", None, "b&&&a", 1.0, 1), ("b", None, "", 2.0, 2), ("b", 2020, "b", 4.0, 3)],
+        "ID1 string, T1 int, ID2 string, F11 double, line int")
+    got = sc.relation_aggregate(table, ["F11"], ["line"], group_cols=["T1"], length=1)
+    assert {r.line: r.rel_F11 for r in got.collect()} == {1: None, 2: None, 3: 4.0}
+
+
 def test_describe_metrics(spark, case):
     base, rows = case
     got = {r["metric"]: r for r in E.describe_metrics(spark, base).collect()}
@@ -61,10 +84,8 @@ def test_downcast_numeric(spark, case):
     got = {r["column"]: r["new_type"] for r in E.downcast_numeric(spark, base).collect()}
     for col in ["T1", "PRO", *METRICS, "src_line"]:
         vals = [float(v) for v in (_clean(r[col]) for r in rows) if v is not None]
-        if not vals:
-            want = "float"
-        elif any(v != math.floor(v) for v in vals):
-            want = "float" if -3.4028e38 < min(vals) and max(vals) < 3.4028e38 else "double"
+        if col in METRICS:
+            want = "float" if not vals or -3.4028e38 < min(vals) and max(vals) < 3.4028e38 else "double"
         else:
             lo, hi = min(vals), max(vals)
             want = next((t for t, a, b in [("byte", -128, 127), ("short", -32768, 32767),
