@@ -92,6 +92,10 @@ class _Blocks(HTMLParser):
                 del self.open[i:]
                 return
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip <![...]> up to the next >, as browsers do."""
+        return self.rawdata.find(">", i) + 1 or -1
+
     def handle_data(self, data: str) -> None:
         if not (self.open and self.open[-1][3]):
             self.parts.append(data)

@@ -70,8 +70,8 @@ def find_spans(text: str, anchors: ahocorasick.Automaton) -> list[tuple[int, str
                 add("card", at, m.end(), 14 <= len(digits) <= 19 and _luhn(digits))
             if at >= done["ip"] and (at == 0 or text[at - 1] not in _DIGITS) and (
                     m := _IP.match(text, at)):
-                add("ip", at, m.end(), all(len(p.lstrip("0")) < 4 and int(p) < 256
-                                           for p in m[0].split(".")))
+                add("ip", at, m.end(), all(len(p) < 4 and int(p or 0) < 256
+                                           for p in (x.lstrip("0") for x in m[0].split("."))))
         elif mark == "@":
             start = at
             while start > done["email"] and text[start - 1] in _LOCAL:

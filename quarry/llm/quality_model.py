@@ -23,6 +23,7 @@ from quarry.sources.tables import read_table
 SAMPLE_ROWS = 3000           # texts of each label that the model is fitted on
 DICTIONARY_BYTES = 110_000
 LEVEL = 3
+FEW = 20                     # texts of a label under which weights are held back more
 GOOD_FROM = 0.3              # scores from here on count as good
 
 
@@ -42,6 +43,15 @@ def _sizes(texts: list[str | None], dictionaries: list[bytes]) -> np.ndarray:
     return np.array(rows).reshape(-1, 4)
 
 
+def _dictionary(texts: np.ndarray) -> bytes:
+    """A trained dictionary, or the texts themselves if they are too few or short to train one."""
+    parts = [t.encode("utf-8", "surrogatepass") for t in texts]
+    try:
+        return zstandard.train_dictionary(DICTIONARY_BYTES, parts).as_bytes()
+    except zstandard.ZstdError:
+        return b"\n".join(parts)[-DICTIONARY_BYTES:] or b"\n"
+
+
 def _logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float = 1e-2) -> np.ndarray:
     """Weights of a logistic regression, by Newton's method."""
     w = np.zeros(x.shape[1])
@@ -56,22 +66,27 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) ->
     """A pandas UDF from text to the probability of good quality.
 
     ``labels`` has doc_id and quality (0 or 1). Fitted on at most ``rows`` texts of
-    each label. With under 20 texts of a label there is nothing to learn: None.
+    each label, with more restraint if there are few. If a label has none, there is
+    nothing to learn: None.
     """
     sample = labelled_sample(docs, labels, "quality", rows)
     shares = {r["quality"]: r["n"] for r in labels.where("quality is not null").groupBy("quality")
               .agg(F.count(F.lit(1)).alias("n")).collect()}
     label = sample["label"].to_numpy()
-    if min((label == 0).sum(), (label == 1).sum()) < 20:
+    fewest = min((label == 0).sum(), (label == 1).sum())
+    if not fewest:
         return None
     texts = sample["text"].to_numpy()
-    building = np.arange(len(texts)) % 3 > 0
-    dictionaries = [zstandard.train_dictionary(
-        DICTIONARY_BYTES, [t.encode("utf-8", "surrogatepass") for t in texts[building & (label == k)]]
-    ).as_bytes() for k in (1, 0)]
-    rest = ~building
+    # Two thirds of each label's texts build its dictionary, the others the curve.
+    turn = np.zeros(len(label), int)
+    for k in (0, 1):
+        turn[label == k] = np.arange((label == k).sum())
+    building = turn % 3 != 1
+    dictionaries = [_dictionary(texts[building & (label == k)]) for k in (1, 0)]
+    rest = ~building if fewest > 1 else np.ones(len(label), bool)
     weight = np.array([shares[k] / (label == k).sum() for k in (0, 1)])[label[rest]]
-    curve = _logistic(_sizes(texts[rest], dictionaries), label[rest], weight / weight.mean())
+    curve = _logistic(_sizes(texts[rest], dictionaries), label[rest], weight / weight.mean(),
+                      ridge=1e-2 * max(1, FEW / fewest))
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -25,6 +25,7 @@ SAMPLE_ROWS = 3000        # texts of each label that the model is fitted on
 WORDS = 1000              # words with a weight, those that tell the labels apart best
 MIN_TEXTS = 4             # texts of the sample that a word must occur in
 TELLING = 2.5             # log odds from which a word counts as telling
+FEW = 20                  # texts of a label under which weights are held back more
 TOXIC_FROM = 0.3          # P(grade > 0) from which a document counts as toxic
 
 # ASCII letters in lower case, digits and bytes of other characters; the rest is a gap.
@@ -69,11 +70,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) ->
     """A pandas UDF from text to an array: P(grade > 0), P(grade > 1).
 
     ``labels`` has doc_id and toxic (0 or 1). Fitted on at most ``rows`` texts of each
-    label. With under 20 texts of a label there is nothing to learn: None.
+    label, with more restraint if there are few. If a label has none, there is nothing to
+    learn: None.
     """
     sample = labelled_sample(docs, labels, "toxic", rows)
     toxic = sample["label"].to_numpy().astype(bool)
-    if min(toxic.sum(), (~toxic).sum()) < 20:
+    fewest = min(toxic.sum(), (~toxic).sum())
+    if not fewest:
         return None
     texts = [_words(t) for t in sample["text"]]
     counts = pd.Series([w for t in texts for w in t]).value_counts()
@@ -88,7 +91,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) ->
     telling = x[:, [places[w] for w in places if odds[w] >= TELLING]].sum(axis=1)
     share = telling / np.sqrt([len(t) + 1 for t in texts])
     grade = np.where(toxic, 1 + (share > np.median(share[toxic])), 0)
-    weights, cuts = fit_ordinal(x, grade)
+    weights, cuts = fit_ordinal(x, grade, ridge=2e-4 * max(1, FEW / fewest))
     weight = dict(zip(places, weights.tolist()))
 
     @F.pandas_udf("array<double>")
@@ -105,5 +108,5 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     model = fit_toxicity(docs, read_table(spark, base_dir, "labels", ["doc_id", "toxic"]))
     above = model("text") if model else F.array(F.lit(0.0), F.lit(0.0))
     return docs.select("doc_id", above.alias("above")).select(
-        "doc_id", (F.get("above", F.lit(0)) + F.get("above", F.lit(1))).alias("severity"),
+        "doc_id", (F.get("above", F.lit(0)) + F.coalesce(F.get("above", F.lit(1)), F.lit(0.0))).alias("severity"),
         (F.get("above", F.lit(0)) >= TOXIC_FROM).alias("toxic"))

@@ -31,3 +31,24 @@ def test_nothing_to_learn(spark):
     none = spark.createDataFrame([(1, None, None, None)], "doc_id long, text string, quality int, toxic int")
     assert quality_model.fit_quality(none, none) is None
     assert toxicity.fit_toxicity(none, none) is None
+
+
+def test_small_tables_teach_something(spark):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    labels = spark.read.parquet(f"{base}/labels.parquet")
+    toxic = toxicity.document_toxicity(spark, base).join(labels, "doc_id").groupBy(labels.toxic) \
+        .agg(F.avg("severity")).collect()
+    assert dict(map(tuple, toxic))[1] > dict(map(tuple, toxic))[0] + 0.3
+    good = quality_model.document_scores(spark, base).join(labels.where("quality IS NOT NULL"), "doc_id") \
+        .groupBy("quality").agg(F.avg("score")).collect()
+    assert dict(map(tuple, good))[1] > dict(map(tuple, good))[0] + 0.3
+
+
+def test_odd_labelled_texts(spark):
+    """One label has only empty texts, ids and columns repeat, one text is very long."""
+    rows = [(k, "", 0, 0, "x") for k in range(30)] + [(k, "a fine text " * 5000, 1, 1, "x") for k in range(30, 60)]
+    table = spark.createDataFrame(rows + rows[:3], "doc_id long, text string, quality int, toxic int, label string")
+    for fitted in (quality_model.fit_quality(table, table), toxicity.fit_toxicity(table, table)):
+        assert table.select(fitted("text").alias("s")).where("s IS NOT NULL").count() == 63
+    alone = table.where("doc_id IN (1, 40)")
+    assert alone.select(quality_model.fit_quality(alone, alone)("text").alias("s")).where("s BETWEEN 0 AND 1").count() == 3

@@ -107,6 +107,12 @@ def test_personal_data_matches_patterns(docs, texts):
     assert clean == "Mail [EMAIL], [PHONE]; [IP] or [CARD]. 999.1.1.1"
 
 
+def test_very_long_numbers():
+    anchors = personal_data._automaton()
+    assert personal_data.find_spans("1.2.3." + "0" * 5000 + "1", anchors) == [(0, "ip", 5007)]
+    assert personal_data.find_spans("1.2.3." + "1" * 5000, anchors) == []
+
+
 def test_packing_round_trip(docs, texts):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     pieces = packing.pack(docs, packing.read_vocabulary()).collect()
@@ -189,6 +195,7 @@ def test_main_text():
     assert [t for _, article, t in main_text.page_blocks(page) if article] == [
         "A & B", "one two three", "four five"]
     assert main_text.page_blocks(None) == []
+    assert [b[2] for b in main_text.page_blocks("<p>a<![foo[bar]]>b</p><!--[if IE]>x<![endif]--><p>c<![")] == ["ab", "c"]
 
 
 def test_site_notices_go(spark):
