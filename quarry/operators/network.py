@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from quarry.functions.ip import block_size, block_text, long_to_ipv4, mask_halves, \
     parse_address, parse_block, parse_ipv4_block
+from quarry.functions.ip6 import block_totals, cover_ranges, parse_ranges
 from quarry.operators.intervals import union_intervals
 from quarry.operators.joins import join_on
+from quarry.operators.scans import union_ranges
 
 # Characters removed from both ends of a typed line: whitespace as Python's
 # str.strip() sees it (Unicode spaces and separators included).
@@ -165,6 +167,31 @@ def split_blocks(blocks: DataFrame, group: str = "list_name", max_prefix: int =
                       "prefix", block_size(F.col("prefix")).alias("n_addresses"), "total")
 
 
+def parse_ip6_lines(lines: DataFrame) -> DataFrame:
+    """(line_id, list_name, first, after, reason) of the typed lines that hold a colon.
+
+    White space is removed and ``--`` read as ``-``. Valid are an address, address/mask (host
+    bits are cleared) and address-address; others have a reason and no range.
+    """
+    text = F.replace(F.regexp_replace("line", rf"{_EDGE}+", ""), F.lit("--"), F.lit("-"))
+    return lines.select("line_id", "list_name", text.alias("line")).where(F.contains("line", F.lit(":"))) \
+        .withColumn("range", parse_ranges("line")).select("line_id", "list_name", "range.*")
+
+
+def ip6_blocks(ranges: DataFrame) -> DataFrame:
+    """The fewest blocks that cover each list's ranges, with their sizes and the list's total.
+
+    Numbers of addresses exceed every number type, so they are decimal text.
+    """
+    joined = union_ranges(ranges, ["list_name"], "first", "after")
+    blocks = joined.select("list_name", F.inline(cover_ranges("first", "after")))
+    sizes = blocks.groupBy("list_name", "prefix").agg(F.count(F.lit(1)).alias("n")) \
+        .groupBy("list_name").agg(F.collect_list(F.struct("prefix", "n")).alias("sizes"))
+    size = block_totals(F.array(F.struct("prefix", F.lit(1).cast("long").alias("n"))))
+    return blocks.withColumn("n_addresses", size).join(
+        sizes.select("list_name", block_totals("sizes").alias("total")), "list_name").drop("prefix")
+
+
 def with_block(df: DataFrame, text_col: str, name: str, addresses_only: bool = False
                ) -> DataFrame:
     """Add the parsed block of a text column (null when not exactly one valid

@@ -49,11 +49,20 @@ def last_before(spread_rows: DataFrame, group: list[str], order: list[str], valu
     return joined.select(*spread_rows.columns, F.coalesce(here, F.col("__carried")[value]).alias(name))
 
 
+def greatest_before(spread_rows: DataFrame, group: list[str], order: list[str], value: str, name: str) -> DataFrame:
+    """Add ``name``: the greatest ``value`` of the earlier rows of the group, null for the first row."""
+    earlier = Window.partitionBy(*group).orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
+    here = F.max(value).over(_within(group, order).rowsBetween(Window.unboundedPreceding, -1))
+    joined = _from_parts(spread_rows, group, [F.max(value).alias("__most")],
+                         {"__carried": F.max("__most").over(earlier)})
+    return joined.select(*spread_rows.columns, F.greatest(here, "__carried").alias(name))
+
+
 def number_and_next(spread_rows: DataFrame, group: list[str], order: list[str], value: str,
                     number: str, following: str) -> DataFrame:
     """Add each row's number in its group, from 1, and the next row's ``value``, else null.
 
-    ``value`` is never null.
+    Only a group's first ``value`` can be null.
     """
     parts = Window.partitionBy(*group).orderBy(PART)
     joined = _from_parts(
@@ -67,6 +76,21 @@ def number_and_next(spread_rows: DataFrame, group: list[str], order: list[str],
         F.coalesce(F.lead(value).over(here), F.col("__next")).alias(following))
 
 
+def union_ranges(ranges: DataFrame, group: list[str], first: str, after: str) -> DataFrame:
+    """Overlapping and adjoining ranges of each group joined: (group, ``first``, ``after``).
+
+    A range runs from ``first`` up to, but without, ``after``; any type that Spark orders
+    will do. Where a range begins beyond all earlier ones, a new joined range begins, and
+    the one before ends with the greatest end so far.
+    """
+    rows = spread(ranges.select(*group, first, after).distinct(), group, [first, after])
+    begins = greatest_before(rows, group, [first, after], after, "__ended") \
+        .where(F.col("__ended").isNull() | (F.col(first) > F.col("__ended")))
+    ends = number_and_next(begins, group, [first, after], "__ended", "__number", "__end")
+    last = rows.groupBy(*group).agg(F.max(after).alias("__last"))
+    return ends.join(last, group).select(*group, first, F.coalesce("__end", "__last").alias(after))
+
+
 def as_of_join(rows: DataFrame, values: DataFrame, time: str, group: list[str], take: list[str],
                tie: list[str]) -> DataFrame:
     """``rows`` with columns ``take`` of the latest row of ``values`` at or before their time.

@@ -59,6 +59,23 @@ def ip_list_cleanup_job(spark: SparkSession, base_dir: str, out_dir: str | None
         "list_name", "network", "n_addresses", "total")
 
 
+def ip_list_v6_cleanup(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The IPv6 lines of all IP lists, merged and covered by the fewest blocks.
+
+    Writes the rejected lines (line_id, list_name, reason) and each list's blocks with its
+    total under ``out_dir``; returns the blocks, read back.
+    """
+    out_dir = out_dir or output_dir(spark, "ip6_lists")
+    columns = ["line_id", "list_name", "line"]
+    typed = read_table(spark, base_dir, "ip_lines", columns).unionByName(
+        read_table(spark, base_dir, "ip6_lines", columns))
+    net.parse_ip6_lines(typed).write.parquet(f"{out_dir}/parsed")
+    parsed = spark.read.parquet(f"{out_dir}/parsed")
+    parsed.where("reason IS NOT NULL").select("line_id", "list_name", "reason").write.parquet(f"{out_dir}/rejected")
+    net.ip6_blocks(parsed.where("reason IS NULL")).write.parquet(f"{out_dir}/blocks")
+    return spark.read.parquet(f"{out_dir}/blocks").select("list_name", "network", "n_addresses", "total")
+
+
 def _networks(spark: SparkSession, base_dir: str) -> DataFrame:
     return net.parse_networks(read_table(spark, base_dir, "geo_networks"))
 
