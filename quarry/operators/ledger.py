@@ -18,6 +18,7 @@ from quarry.functions.abi import SINGLE, decode_arguments
 from quarry.functions.hexcodec import ZERO_ADDRESS, hex_to_decimal, hex_to_long, topic, \
     word_to_address
 from quarry.operators import scans
+from quarry.session import materialize
 
 LOG_KEY = ["transactionHash", "logIndex"]
 
@@ -158,6 +159,59 @@ def owner_history(transfers: DataFrame, custodians: dict[str, list[str]], tie: s
         F.col("logIndex").alias("from_log_index"), "to_block")
 
 
+def last_blocks(blocks: DataFrame) -> DataFrame:
+    """(day, last_block) from the first block's day to the newest one's, without gaps.
+
+    ``last_block`` is the greatest ``number`` mined at or before the midnight that ends the
+    day, so a day without blocks repeats the one before.
+    """
+    day = F.to_date(F.col("mined_at") - F.expr("INTERVAL 1 MICROSECOND"))
+    known = blocks.groupBy(day.alias("day")).agg(F.max("number").alias("number"))
+    span = blocks.agg(F.min(day).alias("a"), F.to_date(F.max("mined_at")).alias("b"))
+    days = span.where("a IS NOT NULL").select(F.explode(F.sequence("a", "b")).alias("day"))
+    # One row for each calendar day: few enough for one window.
+    return days.join(known, "day", "left").select("day", F.max("number").over(
+        Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)).alias("last_block"))
+
+
+def collection_growth(transfers: DataFrame, history: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Transfers, tokens and holders of each collection at the end of every day.
+
+    ``history`` holds the ownerships of ``transfers``. An account is a holder from the day
+    it first has a token until the day it has none: gains and losses are summed by account
+    and day, and only changes between none and some reach the collection's totals. Burnt
+    tokens (of the zero address) don't count.
+    """
+    days = materialize(last_blocks(blocks), "days")
+    order = Window.orderBy("day")
+    begins = days.select("day", (F.lag("last_block", 1, -1).over(order) + 1).alias("block"), "last_block") \
+        .where("block <= last_block").select("day", "block")
+    newest, last_day = days.agg(F.max("last_block"), F.max("day")).first()
+    moved = (transfers.dropna(subset=["token_id", "blockNumber", "logIndex", "from", "to"])
+             .groupBy(F.lower("contract").alias("contract"), F.col("blockNumber").cast("long").alias("block"))
+             .agg(F.count(F.lit(1)).alias("n")))
+    held = history.where(F.col("owner") != ZERO_ADDRESS).select("contract", "owner", F.inline(F.array(
+        F.struct(F.col("from_block").cast("long").alias("block"), F.lit(1).alias("change")),
+        F.struct(F.col("to_block").cast("long").alias("block"), F.lit(-1).alias("change")))))
+    events = moved.select("contract", F.lit("").alias("owner"), "block", "n", F.lit(0).alias("change")).unionByName(
+        held.groupBy("contract", "owner", "block").agg(F.lit(0).cast("long").alias("n"), F.sum("change").alias("change")))
+    dated = scans.as_of_join(events.where(F.col("block") <= F.lit(newest)), begins, "block", [], ["day"], ["day"])
+    # An account has at most one row a day.
+    daily = dated.groupBy("contract", "owner", "day").agg(F.sum("n").alias("n"), F.sum("change").alias("change"))
+    has = F.sum("change").over(Window.partitionBy("contract", "owner").orderBy("day"))
+    changes = daily.select("contract", "day", "n", "change", ((has > 0).cast("int") - (has - F.col("change") > 0).cast("int"))
+                           .alias("holders")).groupBy("contract", "day").agg(
+        *[F.sum(c).alias(c) for c in ("n", "change", "holders")])
+    changes = materialize(changes, "growth")
+    every = changes.groupBy("contract").agg(F.explode(F.sequence(F.min("day"), F.lit(last_day))).alias("day")) \
+        .join(days, "day")
+    upto = Window.partitionBy("contract").orderBy("day")
+    return every.join(changes, ["contract", "day"], "left").select(
+        "contract", "day", "last_block", F.coalesce("n", F.lit(0)).alias("n_transfers"),
+        F.sum(F.coalesce("change", F.lit(0))).over(upto).alias("n_tokens"),
+        F.sum(F.coalesce("holders", F.lit(0))).over(upto).alias("n_holders"))
+
+
 def collection_stats(transfers: DataFrame, owners: DataFrame) -> DataFrame:
     """Per collection: minted tokens, transfers, holders, burned, first block."""
     t = transfers.withColumn("contract", F.lower("contract"))

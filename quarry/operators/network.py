@@ -167,6 +167,39 @@ def split_blocks(blocks: DataFrame, group: str = "list_name", max_prefix: int =
                       "prefix", block_size(F.col("prefix")).alias("n_addresses"), "total")
 
 
+def widest_networks(networks: DataFrame, value: str) -> DataFrame:
+    """(block, ``value``) of the IPv4 networks that lie in no wider one; the least value of repeated ones.
+
+    ``networks`` comes from ``parse_networks``. What is left never overlaps.
+    """
+    single = networks.where("__net.family = 4").groupBy(F.col("__net").alias("__blk")).agg(F.min(value).alias(value))
+    inner = containing_networks(single.select("__blk"), single.select(F.col("__blk").alias("__net"))) \
+        .where("__blk.prefix > __net.prefix").select("__blk").distinct()
+    return single.join(inner, "__blk", "left_anti")
+
+
+def totals_by_network(blocks: DataFrame, networks: DataFrame, value: str, group: str = "list_name") -> DataFrame:
+    """Addresses of each group's ``blocks`` by the value of the network they lie in.
+
+    ``blocks`` (group, lo, prefix) and ``networks`` (from ``widest_networks``) each never
+    overlap among themselves. Of a block and a network that meet, one contains the other, so
+    whole blocks are counted by their network and whole networks by the block around them;
+    addresses outside all networks are what is left of the group's total, and count as null.
+    """
+    own = blocks.select(group, F.struct(F.lit(4).alias("family"), F.lit(0).cast("long").alias("hi"), "lo",
+                                        F.col("prefix").cast("int").alias("prefix")).alias("__blk"))
+    inside = containing_networks(own, networks.withColumnRenamed("__blk", "__net")) \
+        .select(group, value, block_size(F.col("__blk.prefix")).alias("n"))
+    around = containing_networks(networks, own.withColumnRenamed("__blk", "__net")) \
+        .where("__blk.prefix > __net.prefix").select(group, value, block_size(F.col("__blk.prefix")).alias("n"))
+    found = inside.unionByName(around).groupBy(group, value).agg(F.sum("n").alias("n"))
+    every = blocks.groupBy(group).agg(F.sum(block_size(F.col("prefix"))).alias("n"))
+    rest = every.unionByName(found.select(group, (-F.col("n")).alias("n"))) \
+        .select(group, F.lit(None).cast(networks.schema[value].dataType).alias(value), "n")
+    return found.unionByName(rest).groupBy(group, value).agg(F.sum("n").alias("n_addresses")) \
+        .where(F.col("n_addresses") > 0)
+
+
 def parse_ip6_lines(lines: DataFrame) -> DataFrame:
     """(line_id, list_name, first, after, reason) of the typed lines that hold a colon.
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quarry.functions.hexcodec import ZERO_ADDRESS
 from quarry.operators import ledger as lg
 from quarry.plans.chain import COLLECTION_A, CUSTODIANS
+from quarry.session import output_dir
 from quarry.sources.tables import read_table
 
 
@@ -65,3 +66,34 @@ g AS (SELECT transactionHash, min(blockNumber) AS blockNumber, count(DISTINCT lo
 SELECT transactionHash, blockNumber, mined_at, n_logs, roles, contracts
 FROM g LEFT JOIN blocks ON number = blockNumber
 """
+
+
+def collection_growth_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per collection and day: transfers that day, tokens in existence and their holders.
+
+    Writes the ownerships and the report under ``out_dir`` and returns the report read back.
+    """
+    out_dir = out_dir or output_dir(spark, "collection_growth")
+    owner_history(spark, base_dir).write.parquet(f"{out_dir}/ownerships")
+    report = lg.collection_growth(
+        read_table(spark, base_dir, "transfers"), spark.read.parquet(f"{out_dir}/ownerships"),
+        read_table(spark, base_dir, "blocks", ["number", "mined_at"]))
+    report.write.parquet(f"{out_dir}/growth")
+    return spark.read.parquet(f"{out_dir}/growth")
+
+
+COLLECTION_GROWTH_JOB_SQL = f"""WITH {OWNER_HISTORY_CTE},
+days AS (SELECT CAST(d AS DATE) AS day, (SELECT max(number) FROM blocks WHERE mined_at <= d + INTERVAL 1 DAY) AS last_block
+         FROM (SELECT unnest(generate_series(date_trunc('day', min(mined_at) - INTERVAL 1 DAY),
+                                             date_trunc('day', max(mined_at)), INTERVAL 1 DAY)) AS d FROM blocks)),
+reached AS (SELECT contract, day, last_block, lag(last_block) OVER (PARTITION BY contract ORDER BY day) AS before
+            FROM days, (SELECT contract, min(b) AS first FROM moves GROUP BY 1) WHERE last_block >= first)
+SELECT contract, day, last_block,
+  (SELECT count(*) FROM moves m WHERE m.contract = r.contract AND m.b <= r.last_block
+     AND (r.before IS NULL OR m.b > r.before)) AS n_transfers,
+  (SELECT count(*) FROM history h WHERE h.contract = r.contract AND owner <> '{ZERO_ADDRESS}'
+     AND from_block <= r.last_block AND (to_block IS NULL OR to_block > r.last_block)) AS n_tokens,
+  (SELECT count(DISTINCT owner) FROM history h WHERE h.contract = r.contract AND owner <> '{ZERO_ADDRESS}'
+     AND from_block <= r.last_block AND (to_block IS NULL OR to_block > r.last_block)) AS n_holders
+FROM reached r
+"""

@@ -59,6 +59,22 @@ def ip_list_cleanup_job(spark: SparkSession, base_dir: str, out_dir: str | None
         "list_name", "network", "n_addresses", "total")
 
 
+def ip_country_totals_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many addresses of each IP list lie in each country, and their share of the list.
+
+    An address belongs to the country of the widest network around it; addresses without a
+    network or country are counted under null.
+    """
+    blocks = materialize(net.collapse_ranges(_valid_intervals(spark, base_dir), "list_name"), "ip_cover")
+    networks = materialize(net.widest_networks(_networks(spark, base_dir), "geoname_id"), "widest")
+    places = read_table(spark, base_dir, "geo_locations", ["geoname_id", "country_iso_code"])
+    totals = net.totals_by_network(blocks, networks, "geoname_id").join(places, "geoname_id", "left") \
+        .groupBy("list_name", "country_iso_code").agg(F.sum("n_addresses").alias("n_addresses"))
+    lists = totals.groupBy("list_name").agg(F.sum("n_addresses").alias("total"))
+    return totals.join(lists, "list_name").select(
+        "list_name", "country_iso_code", "n_addresses", (F.col("n_addresses") / F.col("total")).alias("share"))
+
+
 def ip_list_v6_cleanup(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """The IPv6 lines of all IP lists, merged and covered by the fewest blocks.
 
