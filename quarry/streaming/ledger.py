@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quarry.operators import changes as ch
 from quarry.operators import ledger as lg
-from quarry.streaming.batches import path_exists
+from quarry.streaming.batches import complete_copy, path_exists, stored_once, with_batches
 
 
 def start_ledger_ingest(logs: DataFrame, stored: DataFrame, state_dir: str,
@@ -25,18 +25,15 @@ def start_ledger_ingest(logs: DataFrame, stored: DataFrame, state_dir: str,
     """
     spark = logs.sparkSession
     ledger_dir = f"{state_dir}/ledger"
-    base_dir = f"{state_dir}/base_positions"
-    if not path_exists(spark, base_dir):
-        from quarry.plans.ledger import saved_positions
-        saved_positions(stored).write.parquet(base_dir)
-    if not path_exists(spark, f"{ledger_dir}/batch=-1"):
-        stored.write.parquet(f"{ledger_dir}/batch=-1")
+    from quarry.plans.ledger import saved_positions
+    start_dir = stored_once(stored, f"{state_dir}/start")
+    base_dir = stored_once(saved_positions(spark.read.parquet(start_dir)), f"{state_dir}/base_positions")
     key = ["transactionHash", "logIndex"]
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         positions = s.read.parquet(base_dir)
-        current = s.read.parquet(ledger_dir).drop("batch")
+        current = with_batches(s, start_dir, ledger_dir)
         decoded = lg.decode_transfers(batch, contracts, transfer_topic, keep_ingested=True)
         fresh = decoded.join(F.broadcast(positions), "contract") \
             .where(F.col("blockNumber") > F.col("position")).drop("position")
@@ -55,12 +52,12 @@ def start_ledger_ingest(logs: DataFrame, stored: DataFrame, state_dir: str,
 
 def ledger_table(spark: SparkSession, state_dir: str) -> DataFrame:
     """The ledger the ingest stream maintains."""
-    return spark.read.parquet(f"{state_dir}/ledger").drop("batch")
+    return with_batches(spark, complete_copy(spark, f"{state_dir}/start"), f"{state_dir}/ledger")
 
 
 def saved_progress(spark: SparkSession, state_dir: str) -> DataFrame:
     """Highest block read so far per contract (the advanced position)."""
-    base = spark.read.parquet(f"{state_dir}/base_positions")
+    base = spark.read.parquet(complete_copy(spark, f"{state_dir}/base_positions"))
     if path_exists(spark, f"{state_dir}/progress"):
         read = spark.read.parquet(f"{state_dir}/progress").drop("batch")
         base = base.unionByName(read)
@@ -85,15 +82,12 @@ def start_owner_stream(logs: DataFrame, stored: DataFrame, state_dir: str,
     spark = logs.sparkSession
     seen_dir, updates_dir = f"{state_dir}/seen", f"{state_dir}/updates"
     key = ["transactionHash", "logIndex"]
-    if not path_exists(spark, f"{seen_dir}/batch=-1"):
-        stored.select(*key).where(F.col("transactionHash").isNotNull()
-                                  & F.col("logIndex").isNotNull()) \
-            .distinct().write.parquet(f"{seen_dir}/batch=-1")
+    start_dir = stored_once(stored.select(*key).dropna().distinct(), f"{state_dir}/start")
 
     def step(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         decoded = lg.decode_transfers(batch, contracts, transfer_topic)
-        seen = s.read.parquet(seen_dir).drop("batch")
+        seen = with_batches(s, start_dir, seen_dir)
         fresh = decoded.join(seen, key, "left_anti")
         latest = fresh.groupBy("contract", "token_id").agg(
             F.max_by(F.struct(*_LAST), F.struct("blockNumber", "logIndex")).alias("last"))
