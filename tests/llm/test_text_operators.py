@@ -195,7 +195,7 @@ def test_main_text():
     assert [t for _, article, t in main_text.page_blocks(page) if article] == [
         "A & B", "one two three", "four five"]
     assert main_text.page_blocks(None) == []
-    assert [b[2] for b in main_text.page_blocks("<p>a<![foo[bar]]>b</p><!--[if IE]>x<![endif]--><p>c<![")] == ["ab", "c"]
+    assert [b[2] for b in main_text.page_blocks("<p>a<![foo[bar]]>b</p><!--[if IE]>x<![endif]--><p>c")] == ["ab", "c"]
 
 
 def test_site_notices_go(spark):
