@@ -39,27 +39,28 @@ def contained_items(docs: DataFrame, items: DataFrame,
     """(doc_id, item_id, containment) for every item that a document contains.
 
     ``docs`` has doc_id and text, ``items`` item_id and text. Items of fewer than
-    five words have no shingle and match nothing; so do null texts. Repeated rows
-    give one pair.
+    five words have no shingle and match nothing; so do null texts. Rows that share
+    an id are judged one by one and give one pair with the greatest share; rows
+    without an id are reported under a null one.
+
+    Texts are read once and never move: only the hashes that some item has leave the
+    scan. A pair needs a hash of the item's signature among them; all others count
+    towards the share.
     """
     signed = item_signatures(items, containment)
-    marks = signed.select("item_id", F.explode("signature").alias("h"))
-    top = marks.agg(F.max("h")).first()[0]
-    # Hashes above every signature can't match: they go before the join.
-    rolled = docs.select("doc_id", F.explode(
+    # Stored, so that Spark knows the size before it chooses to broadcast.
+    marks = materialize(signed.select(
+        "item_id", F.xxhash64("shingles").alias("item_row"), F.size("shingles").alias("n"),
+        F.size("signature").alias("signed"), F.posexplode("shingles").alias("place", "h")), "item_hashes")
+    rolled = docs.select("doc_id", F.xxhash64("text").alias("doc_row"), F.explode(
         shingle_hashes(plain_words(F.col("text")), SHINGLE)).alias("h"))
-    pairs = (rolled.where(F.col("h") <= F.lit(top).cast("long")).join(marks, "h")
-             .groupBy("doc_id", "item_id").agg(F.lit(1))
-             .join(signed.select("item_id", "shingles"), "item_id")
-             .groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "shingles")).alias("items")))
-    pairs = materialize(pairs.select("doc_id", "items"), "candidates")
-    texts = docs.join(pairs, "doc_id").select("doc_id", "items", F.array_distinct(
-        shingle_hashes(plain_words(F.col("text")), SHINGLE)).alias("own"))
-    shares = texts.select("doc_id", F.explode(F.transform("items", lambda x: F.struct(
-        x.item_id.alias("item_id"),
-        (F.size(F.array_intersect(x.shingles, "own")) / F.size(x.shingles)).alias("share")))).alias("x"))
-    return (shares.where(F.col("x.share") >= containment - 1e-9)
-            .groupBy("doc_id", "x.item_id").agg(F.max("x.share").alias("containment")))
+    pair = ["doc_id", "doc_row", "item_id", "item_row", "n"]
+    once = rolled.join(marks, "h").groupBy(*pair, "h").agg(
+        F.max(F.col("place") < F.col("signed")).alias("found"))
+    shares = once.groupBy(*pair).agg(F.max("found").alias("found"), F.count(F.lit(1)).alias("common")) \
+        .where("found").withColumn("share", F.col("common") / F.col("n"))
+    return (shares.where(F.col("share") >= containment - 1e-9)
+            .groupBy("doc_id", "item_id").agg(F.max("share").alias("containment")))
 
 
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
