@@ -14,11 +14,12 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
@@ -29,6 +30,7 @@ from quarry.sources.tables import read_table
 COORDINATES = 128
 BAND = 4           # coordinates in a band: two sets of similarity 0.8 miss all 32 bands
                    # with a probability of 5 in 10 ** 8
+SIZE_CLASS = 1.04  # sets of one size class differ by this factor at most
 _NONE = np.uint64(2**64 - 1)
 
 
@@ -102,29 +104,48 @@ def _rare_pairs(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs of different groups that could still be similar, from ``apart`` (id, root).
 
     Returns a, b and their groups, a_root and b_root. Only members of different groups
-    are paired: the groups that share a shingle are paired first.
+    are paired: the groups that share a key are paired first.
 
     Sets x and y that reach the similarity share ``least`` shingles. In one order of
     all shingles, rare ones first, they then share one among the first |x| - least + 1
-    of x and |y| - least + 1 of y.
+    of x and |y| - least + 1 of y. ``least`` depends on both sizes, so a key holds the
+    shingle and the size classes of both sides, and takes no more of either set than
+    partners of that class need.
     """
     each = sets.join(apart, "id").select("id", "root", F.size("shingles").alias("n"),
                                          F.explode("shingles").alias("s"))
     often = each.groupBy("s").agg(F.count(F.lit(1)).alias("df"))
     order = Window.partitionBy("id").orderBy("df", "s")
+    share, step = percent / 100, math.log(SIZE_CLASS)
+
+    def size_class(size: Column) -> Column:
+        return F.floor(F.log(size) / step).cast("int")
+
+    def least(own: Column, other: Column) -> Column:
+        return F.ceil((own + other) * percent / (100 + percent) - 1e-6)
+
+    n = F.col("n")
+    smallest = F.greatest(F.pow(F.lit(SIZE_CLASS), F.col("other")), n * share)
     # No partner is smaller than this share of a set, which bounds the places needed.
     first = materialize(
         each.join(often, "s").withColumn("place", F.row_number().over(order) - 1)
-        .where((F.col("df") > 1) & (100 * F.col("place") <= (100 - percent) * F.col("n")))
-        .select("s", "id", "root", "n", "place"), "rare")
-    groups = first.select("s", "root").distinct()
-    meet = groups.withColumnRenamed("root", "a_root").join(
-        groups.withColumnRenamed("root", "b_root"), "s").where("a_root < b_root")
-    x, y = (first.select("s", F.col("root").alias(f"{k}_root"), F.col("id").alias(k),
-                         F.col("n").alias(f"{k}_n"), F.col("place").alias(f"{k}_place")) for k in "ab")
-    least = F.ceil((F.col("a_n") + F.col("b_n")) * percent / (100 + percent) - 1e-6)
-    return (meet.join(x, ["s", "a_root"]).join(y, ["s", "b_root"])
-            .where((F.col("a_place") <= F.col("a_n") - least) & (F.col("b_place") <= F.col("b_n") - least))
+        .where((F.col("df") > 1) & (100 * F.col("place") <= (100 - percent) * n))
+        .select("s", "id", "root", "n", "place", size_class(n).alias("own"), F.explode(
+            F.sequence(size_class(n * share * (1 - 1e-9)), size_class(n / share * (1 + 1e-9)))).alias("other"))
+        .where(F.col("place") <= n - least(n, smallest)), "rare")
+    key = ["s", "a_class", "b_class"]
+
+    def side(k: str, *columns: Column) -> DataFrame:
+        own, other = ("a_class", "b_class") if k == "a" else ("b_class", "a_class")
+        return first.select("s", F.col("own").alias(own), F.col("other").alias(other),
+                            F.col("root").alias(f"{k}_root"), *columns)
+
+    meet = side("a").distinct().join(side("b").distinct(), key).where("a_root < b_root")
+    x, y = (side(k, F.col("id").alias(k), F.col("n").alias(f"{k}_n"), F.col("place").alias(f"{k}_place"))
+            for k in "ab")
+    needed = least(F.col("a_n"), F.col("b_n"))
+    return (meet.join(x, [*key, "a_root"]).join(y, [*key, "b_root"])
+            .where((F.col("a_place") <= F.col("a_n") - needed) & (F.col("b_place") <= F.col("b_n") - needed))
             .select("a", "b", "a_root", "b_root").distinct())
 
 
