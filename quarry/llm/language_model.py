@@ -242,9 +242,10 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     hashes = common["h"].to_numpy("i8").view("u8")
     order = np.argsort(hashes)
     scorer = _scorer(fit_mixer(training), hashes[order], np.log10(common["n"].to_numpy()[order] + 1.0))
-    scored = materialize(docs.select("doc_id", "text").mapInPandas(
-        scorer, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_words long, hits long, "
-                "logs double, model double, bytes long, rare array<long>")
+    # Ids go to Python as text: pandas would round large ones next to a null.
+    scored = materialize(docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text").mapInPandas(
+        scorer, "doc_id string, n_words long, hits long, logs double, model double, bytes long, rare array<long>")
+        .withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
         .withColumn("row", F.monotonically_increasing_id()), "scores")
     rare = (scored.select("row", F.explode("rare").alias("h")).join(counts, "h").groupBy("row")
             .agg(F.count(F.lit(1)).alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("more_logs")))

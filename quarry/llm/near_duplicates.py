@@ -158,8 +158,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     nothing; an empty table gives an empty one; a null doc_id forms its own group.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    known = materialize(docs.mapInPandas(
-        _sketcher(words), "doc_id long, n_shingles long, same long, bands array<long>"), "sketches")
+    # Ids go to Python as text: pandas would round large ones next to a null.
+    known = materialize(docs.withColumn("doc_id", F.col("doc_id").cast("string")).mapInPandas(
+        _sketcher(words), "doc_id string, n_shingles long, same long, bands array<long>")
+        .withColumn("doc_id", F.col("doc_id").cast("long")), "sketches")
     filled = known.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
     classes = filled.groupBy("same", "n_shingles").agg(
         F.min("doc_id").alias("id"), F.first("bands").alias("bands"))

@@ -147,6 +147,25 @@ def test_near_duplicate_groups(docs, texts):
         i: (len(s), root[i]) for i, s in sets.items()}
 
 
+def test_large_ids_beside_a_null_id(spark):
+    ids = [2**53 + 1, 2**53 + 2, None]
+    rows = spark.createDataFrame([(i, f"text number {n} of three") for n, i in enumerate(ids)],
+                                 "doc_id long, text string").coalesce(1)
+    groups = near_duplicates.near_duplicates(rows).collect()
+    assert {(r.doc_id, r.component_id) for r in groups} == {(i, i) for i in ids}
+    assert {r.doc_id for r in language_model.score_texts(rows, rows).collect()} == set(ids)
+
+
+def test_leaks_of_documents_without_an_id(spark):
+    item = "which metal melts at the lowest temperature of all"
+    rows = spark.createDataFrame([(None, f"so {item} then"), (1, "nothing of the kind is in this text"),
+                                  (2, item), (2, "another row with the same id")], "doc_id long, text string")
+    items = spark.createDataFrame([(7, item), (7, item), (8, None)], "item_id long, text string")
+    found = decontamination.contained_items(rows, items).collect()
+    assert {(r.doc_id, r.item_id, r.containment) for r in found} == {(None, 7, 1.0), (2, 7, 1.0)}
+    assert len(found) == 2
+
+
 def test_sketches_fill_and_estimate():
     rng = np.random.default_rng(1)
     pool = rng.integers(0, 2**63, 1300, "u8")
