@@ -37,6 +37,8 @@ LENGTH = 50
 CHUNK_BYTES = 4 << 20       # text in a chunk, unless one document is longer
 BUCKET_BYTES = 16 << 20     # text for each bucket of questions
 HASH_BYTES = 1 << 19        # text hashed at a time
+SORT_BYTES = 1 << 20        # text of a bucket sorted at a time, unless one string has more
+RUNS_AT_ONCE = 1 << 15      # runs whose windows are listed singly
 CROWD = 4096                # contexts of one string, from which windows are filed singly
 LAST_ID = np.iinfo("i8").max
 FIRST, REPEATED, UNSURE, CROWDED = range(4)
@@ -68,12 +70,12 @@ def _chunker(most: int) -> Callable:
         for batch in batches:
             data, bounds = text_buffer(batch["text"])
             for a, b in text_groups(bounds, most):
+                if ids and held + bounds[b] - bounds[a] > most:
+                    yield chunk()
+                    ids, texts, held, number = [], [], 0, number + 1
                 ids += batch["doc_id"][a:b].to_pylist()
                 texts.append((data[bounds[a]:bounds[b]].tobytes(), np.diff(bounds[a:b + 1]).tolist()))
                 held += int(bounds[b] - bounds[a])
-                if held >= most:
-                    yield chunk()
-                    ids, texts, held, number = [], [], 0, number + 1
         if ids:
             yield chunk()
     return run
@@ -272,36 +274,52 @@ def _sides(text: np.ndarray, at: np.ndarray, lengths: np.ndarray, group: np.ndar
     return alike
 
 
-def _answer_windows(length: int) -> Callable:
+def _copied_windows(text: np.ndarray, shape: np.ndarray, doc: np.ndarray, group: np.ndarray, length: int
+                    ) -> np.ndarray:
+    """For each run, a bit for every window that an earlier document has; ``text`` holds the runs end to end.
+
+    Runs are sorted twice within their string: by what follows from its start on, and by
+    what goes before, read backwards. Windows that begin n bytes before the string are
+    equal if their runs agree for n bytes on one side and for the rest on the other.
+    """
+    offset, count = shape // 64, shape % 64
+    size = count + length - 1
+    begin = np.cumsum(size) - size
+    after = _sides(text, begin + offset, size - offset, group)
+    ahead = _sides(text[::-1], len(text) - begin - offset, offset, group)
+    bits = np.zeros(len(shape), "u8")
+    for n in range(int(offset.max()) + 1):
+        some = np.flatnonzero((n <= offset) & (n > offset - count))
+        one, two = after(length - n)[some], ahead(n)[some]
+        order = np.lexsort((two, one))
+        at = np.flatnonzero(np.concatenate([[True], (np.diff(one[order]) != 0) | (np.diff(two[order]) != 0)])) \
+            if len(some) else order
+        own = doc[some[order]]
+        earliest = np.repeat(np.minimum.reduceat(own, at), np.diff(np.append(at, len(own)))) if len(at) else own
+        copied = some[order[earliest < own]]
+        bits[copied] |= np.uint64(1) << (offset[copied] - n).astype("u8")
+    return bits
+
+
+def _answer_windows(length: int, most: int = SORT_BYTES) -> Callable:
     def answer(keys: list, shapes: list, docs: list, texts: list) -> list[np.ndarray]:
-        """For each run, a bit for every window that an earlier document has.
+        """The copied windows of each run, found for a few strings at a time.
 
-        Runs are sorted twice within their string: by what follows from its start on, and by
-        what goes before, read backwards. Windows that begin n bytes before the string are
-        equal if their runs agree for n bytes on one side and for the rest on the other.
+        Hashes and orders take many times the room of the text, and a bucket has the more
+        text the more often passages recur. Runs of different strings never meet.
         """
         key = np.concatenate([np.cumsum(k, dtype="u8") for k in keys])
         sort = np.argsort(key, kind="stable")
-        shape, doc = np.concatenate(shapes).astype("i8"), np.concatenate(docs).view("i8")[sort]
-        size = shape % 64 + length - 1
-        text, begin = np.concatenate(texts), (np.cumsum(size) - size)[sort]
-        offset, count, size = shape[sort] // 64, shape[sort] % 64, size[sort]
         group = np.cumsum(np.concatenate([[True], np.diff(key[sort]) != 0])) - 1
-        after = _sides(text, begin + offset, size - offset, group)
-        ahead = _sides(text[::-1], len(text) - begin - offset, offset, group)
-        bits = np.zeros(len(key), "u8")
-        for n in range(int(offset.max()) + 1):
-            some = np.flatnonzero((n <= offset) & (n > offset - count))
-            one, two = after(length - n)[some], ahead(n)[some]
-            order = np.lexsort((two, one))
-            at = np.flatnonzero(np.concatenate([[True], (np.diff(one[order]) != 0) | (np.diff(two[order]) != 0)])) \
-                if len(some) else order
-            own = doc[some[order]]
-            earliest = np.repeat(np.minimum.reduceat(own, at), np.diff(np.append(at, len(own)))) if len(at) else own
-            copied = some[order[earliest < own]]
-            bits[copied] |= np.uint64(1) << (offset[copied] - n).astype("u8")
+        shape, doc, text = np.concatenate(shapes).astype("i8"), np.concatenate(docs).view("i8"), np.concatenate(texts)
+        size = shape % 64 + length - 1
+        begin = np.cumsum(size) - size
+        first = np.append(_firsts(group), len(group))
         out = np.zeros(len(key), "u8")
-        out[sort] = bits
+        for a, b in text_groups(np.append(0, np.cumsum(size[sort]))[first], most):
+            some = sort[first[a]:first[b]]
+            out[some] = _copied_windows(text[_pieces(begin[some], size[some])], shape[some], doc[some],
+                                        group[first[a]:first[b]] - a, length)
         return np.split(out, np.cumsum([len(k) for k in keys])[:-1])
     return answer
 
@@ -334,12 +352,14 @@ def _remover(length: int) -> Callable:
                 # Bits by context hold for all its runs in the earliest document.
                 known = np.zeros(len(at), "u8")
                 np.bitwise_or.at(known, runs.context[which], bits << (start - runs.start[which]).astype("u8"))
-                some = np.flatnonzero(~whole & (known[runs.context] > 0))
-                place = _pieces(np.zeros(len(some), "i8"), runs.count[some])
-                again = np.repeat(known[runs.context[some]], runs.count[some]) >> place.astype("u8") & np.uint64(1)
-                windows = (np.repeat(runs.start[some], runs.count[some]) + place)[again == 1]
-                np.add.at(edge, windows, 1)
-                np.add.at(edge, windows + length, -1)
+                partly = np.flatnonzero(~whole & (known[runs.context] > 0))
+                for k in range(0, len(partly), RUNS_AT_ONCE):
+                    some = partly[k:k + RUNS_AT_ONCE]
+                    place = _pieces(np.zeros(len(some), "i8"), runs.count[some])
+                    again = np.repeat(known[runs.context[some]], runs.count[some]) >> place.astype("u8") & np.uint64(1)
+                    windows = (np.repeat(runs.start[some], runs.count[some]) + place)[again == 1]
+                    np.add.at(edge, windows, 1)
+                    np.add.at(edge, windows + length, -1)
             gone = np.cumsum(edge[:-1], dtype="i4") > 0
             left = np.concatenate([[0], np.cumsum(~gone, dtype="i4")])[runs.bounds]
             change = np.diff(gone.astype("i1"), prepend=0, append=0)
@@ -375,9 +395,10 @@ def remove_repeated(docs: DataFrame, length: int = LENGTH, chunk_bytes: int = CH
         _chunker(chunk_bytes), "chunk long, ids array<long>, sizes array<long>, data binary"), "chunks")
     total = chunks.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, x: a + x))).first()[0] or 0
     buckets = total // bucket_bytes + 1
-    first = _exchange(chunks.mapInArrow(_ask_for_strings(length, buckets), ASK), _answer_strings(crowd), "first")
     # Few chunks to a task, since all of them reach it in one batch.
-    chunks = chunks.repartition(buckets, "chunk").join(first, "chunk", "left")
+    chunks = chunks.repartition(buckets, "chunk")
+    first = _exchange(chunks.mapInArrow(_ask_for_strings(length, buckets), ASK), _answer_strings(crowd), "first")
+    chunks = chunks.join(first, "chunk", "left")
     second = _exchange(chunks.mapInArrow(_ask_for_windows(length, buckets), ASK), _answer_windows(length),
                        "second", texts=True)
     return chunks.join(second, "chunk", "left").mapInArrow(

@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -65,6 +66,32 @@ def test_other_lengths_and_empty_tables(spark, rows):
     assert actual(table.limit(0)) == []
 
 
+def test_chunks_keep_to_their_size(spark):
+    table = spark.createDataFrame([(i, "a" * 700) for i in range(40)], "doc_id long, text string").coalesce(1)
+    chunks = table.mapInArrow(rt._chunker(2000), "chunk long, ids array<long>, sizes array<long>, data binary").collect()
+    assert [sum(c.sizes) for c in chunks] == [1400] * 20
+    assert sorted(i for c in chunks for i in c.ids) == list(range(40))
+
+
+def test_memory_for_a_bucket_of_repeats_stays_small():
+    rng = np.random.default_rng(5)
+    runs, size = 120_000, 14 + 49
+    text = rng.integers(97, 99, (runs, size)).astype("u1")
+    text[1::2] = text[::2]                      # every second run is a copy of the one before
+    text[1::4, :3] = 120                        # some differ in their first windows
+    keys = np.diff(np.arange(runs) // 4, prepend=0).astype("u8")
+    shapes = np.full(runs, 13 * 64 + 14, "u8")
+    bucket = [keys], [shapes], [np.arange(runs).astype("u8")], [text.ravel()]
+    tracemalloc.start()
+    bits, = rt._answer_windows(50)(*bucket)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 12 * text.size
+    assert set(bits[::2].tolist()) == {0}
+    assert set(bits[3::4].tolist()) == {2**14 - 1}
+    assert set(bits[1::4].tolist()) == {2**14 - 2**3}
+
+
 def test_suffixes_sort_like_bytes():
     rng = np.random.default_rng(2)
     data = np.concatenate([rng.integers(97, 99, 3000), np.full(300, 97), rng.integers(97, 99, 900)]).astype("u1")
