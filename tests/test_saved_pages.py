@@ -3,11 +3,12 @@
 import json
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import types as T
 
-from quarry.operators.text import decode_documents
+from quarry.operators.text import decode_documents, decode_pieces
 from quarry.plans import game, ledger, tokens
 from quarry.sources.api_pages import flatten_pages
 
@@ -51,6 +52,15 @@ def test_charset_declared_far_into_a_page(spark):
     assert (row.charset, row.text) == ("big5", page.decode("big5"))
 
 
+def test_long_pages_are_handed_on_in_pieces():
+    # Made-up pages of 300,000 bytes: one batch, of which few texts are held at a time.
+    pages = [("中" * 150_000).encode("gb18030")] * 9 + [None]
+    pieces = list(decode_pieces(iter([pa.array(pages, pa.binary()), pa.array([], pa.binary())])))
+    assert [len(p) for p in pieces] == [4, 4, 2]
+    found = [(row["charset"], row["text"]) for p in pieces for row in p.to_pylist()]
+    assert found == [("gb18030", "中" * 150_000)] * 9 + [(None, None)]
+
+
 @pytest.mark.parametrize("job,table", [
     (game.stake_progress, "stakes"), (game.upcoming_stakes, "stakes"), (game.stake_range_filter, "stakes"),
     (ledger.scan_logs, "raw_logs")])
